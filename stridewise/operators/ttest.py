@@ -40,8 +40,8 @@ TEST_COLUMNS = [
 @F.pandas_udf(T.DoubleType())
 def t_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided Student-t probability; NaN where ``t`` or ``df`` is missing."""
-    return pd.Series(two_sided_p(t.to_numpy(dtype="float64", na_value=float("nan")),
-                                 df.to_numpy(dtype="float64", na_value=float("nan"))))
+    nan = float("nan")
+    return pd.Series(two_sided_p(t.to_numpy(dtype="float64", na_value=nan), df.to_numpy(dtype="float64", na_value=nan)))
 
 
 def series_summary(series: DataFrame, tested: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -105,7 +105,7 @@ def pair_ttest(pairs: DataFrame, summary: DataFrame, scope: Sequence[str], by: s
         )
         .otherwise(F.lit("ok"))
     )
-    spread = F.sqrt(F.col("s2") * (F.lit(1.0) / n_l + F.lit(1.0) / n_r))
+    spread = F.sqrt(F.col("s2") * (F.try_divide(F.lit(1.0), n_l) + F.try_divide(F.lit(1.0), n_r)))
     t_raw = F.when(F.col("s2") > 0, F.try_divide(F.col("m_left") - F.col("m_right"), spread))
     ok = F.col("status") == "ok"
     return (

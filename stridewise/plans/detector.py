@@ -16,46 +16,52 @@ from stridewise.plans.gait import GaitData, decide, detection_table
 SCOPE = ["folder"]
 
 
+def user_data(spark: SparkSession, root: str, **options) -> GaitData:
+    """The analysis graph restricted to user folders."""
+    return GaitData(spark, root, kinds=("user",), **options)
+
+
 def _user_decision(data: GaitData):
-    ev = data.evaluation()
-    users = data.folders("user")
-    user_tests = ev.tests.join(users, "folder", "left_semi")
-    user_ev = type(ev)(ev.scope, ev.frame, ev.sliced.join(users, "folder", "left_semi"), ev.tested, ev.pairs, user_tests)
-    return decide(user_ev, users)
+    return decide(data.evaluation(), data.folders("user"))
 
 
 def max_pvalue(spark: SparkSession, root: str) -> DataFrame:
     """Largest pair p-value per user folder and axis; undefined if any pair's is."""
-    return _user_decision(GaitData(spark, root)).max_p.select("folder", "axis", "n_pairs", "max_p")
+    return _user_decision(user_data(spark, root)).max_p.select("folder", "axis", "n_pairs", "max_p")
 
 
 def dominant_side(spark: SparkSession, root: str) -> DataFrame:
     """Summed slice variances of each foot per user folder and axis, and the larger foot."""
-    return _user_decision(GaitData(spark, root)).dominant.select(
+    return _user_decision(user_data(spark, root)).dominant.select(
         "folder", "axis", "left_total", "right_total", "faster_side"
     )
 
 
 def symmetry_verdict(spark: SparkSession, root: str) -> DataFrame:
     """Symmetry or Asymmetry per user folder, and whether all three axes were defined."""
-    return _user_decision(GaitData(spark, root)).verdict.select("folder", "verdict", "conclusive")
+    return _user_decision(user_data(spark, root)).verdict.select("folder", "verdict", "conclusive")
 
 
 def axis_findings(spark: SparkSession, root: str) -> DataFrame:
     """Per user folder and axis: symmetric, or the foot that moves faster."""
-    return _user_decision(GaitData(spark, root)).findings.select(
+    return _user_decision(user_data(spark, root)).findings.select(
         "folder", "axis", "max_p", "left_total", "right_total", "finding"
     )
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The numbered lines of every user folder's report."""
-    return _user_decision(GaitData(spark, root)).lines.select("folder", "line_no", "code", "text")
+    return _user_decision(user_data(spark, root)).lines.select("folder", "line_no", "code", "text")
+
+
+def detection(data: GaitData) -> DataFrame:
+    """Verdict, largest p-values, findings and report length per user folder of ``data``."""
+    return detection_table(_user_decision(data), SCOPE)
 
 
 def detect_symmetry(spark: SparkSession, root: str) -> DataFrame:
     """Verdict, largest p-values, findings and report length per user folder."""
-    return detection_table(_user_decision(GaitData(spark, root)), SCOPE)
+    return detection(user_data(spark, root))
 
 
 def verdict_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +74,7 @@ def verdict_counts(spark: SparkSession, root: str) -> DataFrame:
 def alpha_sweep(spark: SparkSession, root: str) -> DataFrame:
     """User folders passing each threshold of a grid, per axis."""
     grid = F.array(*[F.lit(a) for a in ALPHA_GRID])
-    max_p = _user_decision(GaitData(spark, root)).max_p
+    max_p = _user_decision(user_data(spark, root)).max_p
     return (
         max_p.withColumn("alpha", F.explode(grid))
         .groupBy("axis", "alpha")
@@ -82,3 +88,10 @@ def alpha_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 # Thresholds on the largest p-value tried by the sweep.
 ALPHA_GRID = (0.1, 0.05, 0.01, 0.001, 0.0001)
+
+
+def report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every user folder's report as one text, lines joined by newlines."""
+    from stridewise.operators.decisions import report_text
+
+    return report_text(_user_decision(user_data(spark, root)).lines, SCOPE).select("folder", "report", "n_lines")

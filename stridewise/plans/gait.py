@@ -35,11 +35,33 @@ class GaitData:
         root: str,
         cutoffs: Mapping[str, float] = filtering.DEFAULT_CUTOFFS,
         chunk_size: int = filtering.DEFAULT_CHUNK,
+        kinds: Sequence[str] | None = None,
+        folders: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
         self.cutoffs = dict(cutoffs)
         self.chunk_size = chunk_size
+        self.only_kinds = tuple(kinds) if kinds else None
+        self.only_folders = folders
+
+    @classmethod
+    def from_frames(
+        cls,
+        accel_rows: DataFrame,
+        recording_files: DataFrame,
+        datasets: DataFrame | None,
+        **options,
+    ) -> GaitData:
+        """The graph over given DataFrames instead of tables in a folder.
+
+        ``datasets`` may be left out when no folder kinds are used.
+        """
+        data = cls(accel_rows.sparkSession, "", **options)
+        data.__dict__.update(accel_rows=accel_rows, recording_files=recording_files)
+        if datasets is not None:
+            data.__dict__["datasets"] = datasets
+        return data
 
     @cached_property
     def accel_rows(self) -> DataFrame:
@@ -59,12 +81,28 @@ class GaitData:
         return self.datasets.where(F.col("kind").isin("study", "user")).select("folder", "kind").distinct()
 
     def folders(self, kind: str) -> DataFrame:
-        return tables.folders_of_kind(self.datasets, kind)
+        """Folders of ``kind``, within the folder restriction if there is one."""
+        folders = tables.folders_of_kind(self.datasets, kind)
+        if self.only_folders is not None:
+            folders = folders.join(self.only_folders.select("folder").distinct(), "folder", "left_semi")
+        return folders
 
     @cached_property
     def current(self) -> DataFrame:
-        """Current upload per file name, labelled (see :func:`catalog.recording_key`)."""
-        return catalog.recording_key(self.recording_files)
+        """Current upload per file name, labelled (see :func:`catalog.recording_key`).
+
+        With ``kinds`` given, only uploads of folders of those kinds are kept.
+        The restriction is applied here, on the small catalog, so the landing
+        lines of other folders drop out in the first join instead of being
+        shuffled by folder later.
+        """
+        current = catalog.recording_key(self.recording_files)
+        if self.only_kinds:
+            wanted = self.datasets.where(F.col("kind").isin(*self.only_kinds)).select("folder").distinct()
+            current = current.join(wanted, "folder", "left_semi")
+        if self.only_folders is not None:
+            current = current.join(self.only_folders.select("folder").distinct(), "folder", "left_semi")
+        return current
 
     @cached_property
     def samples(self) -> DataFrame:
