@@ -1,7 +1,7 @@
 """The low-pass step: every trimmed axis series through the zero-phase filter.
 
 The filter is recursive, so no window frame expresses it; it runs as a
-grouped pandas UDF.  A group is a *chunk* of one series, never a whole one:
+grouped Arrow UDF (``applyInArrow``), NumPy on Arrow buffers.  A group is a *chunk* of one series, never a whole one:
 positions are cut into chunks of ``chunk_size`` values and each chunk also
 receives the neighbouring values the filter needs to forget its start
 (:func:`~stridewise.functions.butterworth.context_length`, a few hundred).
@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stridewise.functions.butterworth import filtfilt_chunk, impulse_response
 
@@ -77,32 +78,37 @@ def lowpass_all(
             T.StructField("n_values", T.IntegerType()),
         ]
     )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable")
-        chunk = int(pdf["chunk"].iloc[0])
-        total = int(pdf["n_values"].iloc[0])
-        positions = pdf["pos"].to_numpy()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(table: pa.Table) -> pa.Table:
+        positions = table.column("pos").to_numpy()
+        order = np.argsort(positions, kind="stable")
+        positions = positions[order]
+        values = table.column("value").to_numpy(zero_copy_only=False)[order].astype(np.float64)
+        chunk = table.column("chunk")[0].as_py()
+        total = table.column("n_values")[0].as_py()
         lo, hi = int(positions[0]), int(positions[-1]) + 1
         if hi - lo != len(positions):
             raise ValueError("series positions must be contiguous")
-        values = pdf["value"].to_numpy(dtype=np.float64)
         own = (positions >= chunk * size) & (positions < (chunk + 1) * size)
-        head = {k: pdf[k].iloc[0] for k in keys}
-        axis = pdf["axis"].iloc[0]
-        frames = []
-        for cutoff in grid[axis]:
+        own_pos = pa.array(positions[own].astype(np.int32))
+        n_out = len(own_pos)
+        axis = table.column("axis")[0]
+        head = [pa.repeat(table.column(k)[0], n_out) for k in keys]
+        parts = []
+        for cutoff in grid[axis.as_py()]:
             filtered = filtfilt_chunk(values, responses[cutoff], lo == 0, hi == total)
-            frame = pd.DataFrame({"pos": positions[own].astype(np.int32), "value": filtered[own]})
-            for k, v in head.items():
-                frame[k] = v
-            frame["axis"] = axis
-            frame["cutoff"] = cutoff
-            frame["n_values"] = np.int32(total)
-            frames.append(frame)
-        return pd.concat(frames, ignore_index=True)[schema.names]
-
-    return routed.groupBy(*keys, "axis", "chunk").applyInPandas(run, schema)
+            columns = head + [
+                pa.repeat(axis, n_out),
+                pa.repeat(pa.scalar(cutoff, pa.float64()), n_out),
+                own_pos,
+                pa.array(filtered[own]),
+                pa.repeat(pa.scalar(total, pa.int32()), n_out),
+            ]
+            parts.append(pa.Table.from_arrays(columns, schema=arrow_schema))
+        return pa.concat_tables(parts)
+
+    return routed.groupBy(*keys, "axis", "chunk").applyInArrow(run, schema)
 
 
 def lowpass(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.operators import decisions, filtering, pairing, samples, slices, ttest
+from stridewise.session import checkpoint_dir
 from stridewise.sources import catalog, tables
 
 REC = ("folder", "recording")
@@ -115,23 +116,41 @@ class GaitData:
 
     @cached_property
     def series(self) -> DataFrame:
-        """One row per filterable series with its side and length."""
-        return series_lengths(self.prepared, REC)
-
-    @cached_property
-    def recordings(self) -> DataFrame:
-        """Per current recording: counts, side and cohort flags."""
-        return samples.recording_counts(self.samples)
+        """One row per filtered series with its side and length (from the slice table)."""
+        return series_lengths(self.slices, REC)
 
     @cached_property
     def filtered(self) -> DataFrame:
         """Low-passed series with ``side`` and ``n_values``."""
         return filtering.lowpass(self.prepared, self.cutoffs, keys=(*REC, "side"), chunk_size=self.chunk_size)
 
+    @cached_property
+    def summaries(self) -> DataFrame:
+        """Slice statistics and per-recording counts, computed in one pass and kept.
+
+        Both come from the same shuffle of the samples, and several consumers
+        (series lengths, frame join, tests, foot totals, pairing) read them,
+        each pruning other columns, so Spark would not recognise their
+        subtrees as one.  Checkpointing the union runs the shuffle and the
+        filter once; it is about twenty times smaller than the samples.
+        """
+        slice_rows = slices.slice_stats(self.filtered, (*REC, "side")).withColumn("row_kind", F.lit("slice"))
+        recording_rows = samples.recording_counts(self.samples).withColumn("row_kind", F.lit("recording"))
+        return shared(slice_rows.unionByName(recording_rows, allowMissingColumns=True))
+
     @cached_property
     def slices(self) -> DataFrame:
         """Count and variance of every slice of every filtered series."""
-        return slices.slice_stats(self.filtered, (*REC, "side"))
+        return self.summaries.where(F.col("row_kind") == "slice").select(
+            *REC, "side", "axis", "slice_id", "n", "variance", "n_values"
+        )
+
+    @cached_property
+    def recordings(self) -> DataFrame:
+        """Per current recording: side, sample counts and kept values per axis."""
+        return self.summaries.where(F.col("row_kind") == "recording").select(
+            *REC, "side", "n_samples", "n_empty", "m_x", "m_y", "m_z"
+        )
 
     @cached_property
     def analysed(self) -> DataFrame:
@@ -143,6 +162,17 @@ class GaitData:
         return evaluate(self.slices, self.series, self.analysed, ["folder"], coverage, pairing_by)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the session's checkpoint folder.
+
+    Consumers read the written files, so the work behind ``df`` runs once
+    however many branches use it, and its lineage is cut: a lost executor
+    costs a re-read, not a re-run of the filter.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def series_lengths(prepared: DataFrame, keys: Sequence[str]) -> DataFrame:
     return prepared.groupBy(*keys, "axis").agg(
         F.first("side").alias("side"), F.max("n_values").cast("int").alias("n_values")

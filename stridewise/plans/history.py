@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewise.operators import filtering, samples, slices
-from stridewise.plans.gait import decide, detection_table, evaluate, series_lengths
+from stridewise.plans.gait import decide, detection_table, evaluate, series_lengths, shared
 from stridewise.sources import catalog, tables
 
 SCOPE = ["folder", "snapshot"]
@@ -105,10 +105,21 @@ def evaluate_snapshots(spark: SparkSession, root: str, snapshots: DataFrame, fol
     sample_rows = samples.samples_table(accel, members, VERSIONED)
     prepared = samples.prepared_series(sample_rows, VERSIONED)
     keys = ("folder", "recording", "version")
-    series = series_lengths(prepared, keys)
-    counts = samples.recording_counts(sample_rows, VERSIONED)
     filtered = filtering.lowpass(prepared, keys=(*keys, "side"))
-    slice_table = slices.slice_stats(filtered, (*keys, "side"))
+    # One pass over the versions' samples gives slice statistics and recording counts.
+    summaries = shared(
+        slices.slice_stats(filtered, (*keys, "side"))
+        .withColumn("row_kind", F.lit("slice"))
+        .unionByName(
+            samples.recording_counts(sample_rows, VERSIONED).withColumn("row_kind", F.lit("recording")),
+            allowMissingColumns=True,
+        )
+    )
+    slice_table = summaries.where(F.col("row_kind") == "slice").select(
+        *keys, "side", "axis", "slice_id", "n", "variance", "n_values"
+    )
+    counts = summaries.where(F.col("row_kind") == "recording").select(*keys, "side", "n_samples")
+    series = series_lengths(slice_table, keys)
 
     def scoped(df: DataFrame) -> DataFrame:
         return df.join(validity, list(keys)).drop("version")

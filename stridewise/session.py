@@ -21,6 +21,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,17 +41,20 @@ def build_session(master: str = "local[*]", app: str = "stridewise", shuffle_par
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only where the setting is absent (a local run) is a fresh folder under the
-    system temporary directory chosen and recorded in the session.
+    Falls back to a checkpoint folder already set on the context.  Only where
+    neither exists (a local run) is a fresh folder under the system temporary
+    directory chosen and set on the context.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="stridewise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    existing = sc._jsc.sc().getCheckpointDir()
+    if existing.isDefined():
+        return existing.get()
+    local = tempfile.mkdtemp(prefix="stridewise-ckpt-")
+    sc.setCheckpointDir(local)
+    return local
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -8,9 +8,12 @@ from stridewise.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app="stridewise-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stridewise-test-ckpt-"))
+    session = build_session(
+        master="local[4]",
+        app="stridewise-tests",
+        shuffle_partitions=8,
+        spark__checkpoint__dir=tempfile.mkdtemp(prefix="stridewise-test-ckpt-"),
+    )
     yield session
     session.stop()
 
