@@ -97,3 +97,54 @@ def recording_inventory(spark: SparkSession, root: str) -> DataFrame:
     return counts.select(
         "folder", "recording", "side", "n_samples", "n_empty", "m_x", "m_y", "m_z", status.alias("status")
     )
+
+
+# Reference SQL of the ingest queries over the landing tables.
+READ_RECORDINGS_SQL = """
+SELECT file_id, folder, file_name, line_no, time,
+       CASE WHEN isnan(x_axis) THEN NULL ELSE CAST(x_axis AS DOUBLE) END AS x,
+       CASE WHEN isnan(y_axis) THEN NULL ELSE CAST(y_axis AS DOUBLE) END AS y,
+       CASE WHEN isnan(z_axis) THEN NULL ELSE CAST(z_axis AS DOUBLE) END AS z
+FROM accel_rows
+"""
+
+RECORDING_KEY_SQL = catalog.CURRENT_UPLOADS_SQL
+
+NUMBERED_SAMPLES_SQL = f"""
+WITH cur AS ({catalog.CURRENT_UPLOADS_SQL}),
+lines AS (
+  SELECT file_id, line_no, any_value(time) AS time,
+         any_value(x_axis) AS x_axis, any_value(y_axis) AS y_axis, any_value(z_axis) AS z_axis
+  FROM accel_rows GROUP BY file_id, line_no
+)
+SELECT c.folder, c.recording, c.side,
+       CAST(row_number() OVER (PARTITION BY c.folder, c.recording ORDER BY l.file_id, l.line_no) AS INTEGER) AS sample_no,
+       l.file_id, l.line_no, l.time,
+       CASE WHEN isnan(l.x_axis) THEN NULL ELSE CAST(l.x_axis AS DOUBLE) END AS x,
+       CASE WHEN isnan(l.y_axis) THEN NULL ELSE CAST(l.y_axis AS DOUBLE) END AS y,
+       CASE WHEN isnan(l.z_axis) THEN NULL ELSE CAST(l.z_axis AS DOUBLE) END AS z
+FROM lines l JOIN cur c USING (file_id)
+"""
+
+NUMBER_SAMPLES_SQL = f"SELECT folder, recording, sample_no, file_id, line_no FROM ({NUMBERED_SAMPLES_SQL})"
+
+INGEST_RECORDINGS_SQL = (
+    f"SELECT folder, recording, side, sample_no, line_no, time, x, y, z FROM ({NUMBERED_SAMPLES_SQL})"
+)
+
+TRIM_HEAD_SQL = f"{INGEST_RECORDINGS_SQL} WHERE sample_no > 80"
+
+RECORDING_INVENTORY_SQL = f"""
+SELECT folder, recording, any_value(side) AS side,
+       CAST(count(*) AS INTEGER) AS n_samples,
+       CAST(count(*) FILTER (WHERE x IS NULL AND y IS NULL AND z IS NULL) AS INTEGER) AS n_empty,
+       CAST(count(x) FILTER (WHERE sample_no > 80) AS INTEGER) AS m_x,
+       CAST(count(y) FILTER (WHERE sample_no > 80) AS INTEGER) AS m_y,
+       CAST(count(z) FILTER (WHERE sample_no > 80) AS INTEGER) AS m_z,
+       CASE WHEN count(*) <= 80 THEN 'vanished'
+            WHEN least(count(x) FILTER (WHERE sample_no > 80), count(y) FILTER (WHERE sample_no > 80),
+                       count(z) FILTER (WHERE sample_no > 80)) <= 92 THEN 'too_short'
+            ELSE 'ok' END AS status
+FROM ({NUMBERED_SAMPLES_SQL})
+GROUP BY folder, recording
+"""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from stridewise.sources import catalog, tables
 
-LATE_AFTER = F.expr("INTERVAL 1 HOUR")
+# How long after its upload a line may land before it counts as late.
+LATE_AFTER = "INTERVAL 1 HOUR"
 
 
 def distinct_lines(accel_rows: DataFrame, *columns: str) -> DataFrame:
@@ -160,7 +161,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     files = tables.recording_files(spark, root).select("file_id", "folder", "file_name", "uploaded_at")
     lines = tables.accel_rows(spark, root).select("file_id", "line_no", "received_at")
     late = lines.join(files.select("file_id", "uploaded_at"), "file_id").where(
-        F.col("received_at") > F.col("uploaded_at") + LATE_AFTER
+        F.col("received_at") > F.col("uploaded_at") + F.expr(LATE_AFTER)
     )
     agg = late.groupBy("file_id").agg(
         F.count_distinct("line_no").alias("n_late"),
@@ -247,3 +248,93 @@ def fixed_width_key(spark: SparkSession, root: str) -> DataFrame:
         (F.col("fixed_key") == F.col("stem")).alias("same_as_stem"),
         "n_sharing",
     )
+
+
+# Reference SQL of the quality reports over the landing tables.
+ARRIVAL_ORDER_SQL = """
+SELECT file_id, line_no, received_at,
+       CAST(row_number() OVER (PARTITION BY file_id ORDER BY received_at, line_no) AS INTEGER) AS arrival_rank,
+       CAST(row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS INTEGER) AS line_rank,
+       row_number() OVER (PARTITION BY file_id ORDER BY received_at, line_no)
+         <> row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS out_of_order
+FROM (SELECT file_id, line_no, any_value(received_at) AS received_at FROM accel_rows GROUP BY file_id, line_no)
+"""
+
+UPLOAD_UPSERT_SQL = """
+WITH cur AS (
+  SELECT folder, file_name, arg_max(file_id, (uploaded_at, file_id)) AS file_id, max(uploaded_at) AS uploaded_at,
+         CAST(count(*) AS INTEGER) AS n_uploads
+  FROM recording_files GROUP BY folder, file_name
+),
+landed AS (SELECT file_id, count(DISTINCT line_no) AS n_lines FROM accel_rows GROUP BY file_id)
+SELECT c.folder, c.file_name, c.file_id, c.uploaded_at, c.n_uploads, coalesce(l.n_lines, 0) AS n_lines
+FROM cur c LEFT JOIN landed l USING (file_id)
+"""
+
+QUARANTINE_ROWS_SQL = """
+WITH lines AS (
+  SELECT file_id, line_no, any_value(folder) AS folder, any_value(file_name) AS file_name,
+         any_value((x_axis IS NULL OR isnan(x_axis))::INT + (y_axis IS NULL OR isnan(y_axis))::INT
+                   + (z_axis IS NULL OR isnan(z_axis))::INT) AS missing,
+         CAST(count(*) AS INTEGER) AS copies
+  FROM accel_rows GROUP BY file_id, line_no
+),
+cur AS (SELECT arg_max(file_id, (uploaded_at, file_id)) AS file_id FROM recording_files GROUP BY folder, file_name),
+reasons AS (
+  SELECT l.*, CASE WHEN l.file_id NOT IN (SELECT file_id FROM recording_files) THEN 'unknown_upload'
+                   WHEN l.file_id NOT IN (SELECT file_id FROM cur) THEN 'superseded'
+                   WHEN missing = 3 THEN 'no_values'
+                   WHEN missing > 0 THEN 'partial_values' END AS reason
+  FROM lines l
+)
+SELECT file_id, line_no, folder, file_name, reason, copies FROM reasons WHERE reason IS NOT NULL
+"""
+
+UPLOAD_RECONCILIATION_SQL = """
+WITH landed AS (SELECT file_id, count(DISTINCT line_no) AS n_lines, max(line_no) AS max_line_no
+                FROM accel_rows GROUP BY file_id),
+cat AS (SELECT DISTINCT file_id FROM recording_files)
+SELECT coalesce(c.file_id, l.file_id) AS file_id, c.file_id IS NOT NULL AS in_catalog,
+       coalesce(l.n_lines, 0) AS n_lines, l.max_line_no,
+       CASE WHEN c.file_id IS NULL THEN 'no_catalog' WHEN coalesce(l.n_lines, 0) = 0 THEN 'no_lines'
+            WHEN l.max_line_no > l.n_lines THEN 'gaps' ELSE 'ok' END AS state
+FROM cat c FULL OUTER JOIN landed l ON c.file_id = l.file_id
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT file_id, sum(c) AS n_rows, count(*) AS n_distinct, count(*) FILTER (WHERE c > 1) AS n_repeated_lines
+FROM (SELECT file_id, line_no, count(*) AS c FROM accel_rows GROUP BY file_id, line_no)
+GROUP BY file_id HAVING count(*) FILTER (WHERE c > 1) > 0
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT f.file_id, f.folder, f.file_name, f.uploaded_at, count(DISTINCT a.line_no) AS n_late,
+       min(a.received_at) AS first_late, max(a.received_at) AS last_late
+FROM accel_rows a JOIN recording_files f USING (file_id)
+WHERE a.received_at > f.uploaded_at + INTERVAL 1 HOUR
+GROUP BY f.file_id, f.folder, f.file_name, f.uploaded_at
+"""
+
+SAMPLE_RATE_CHECK_SQL = f"""
+WITH cur AS ({catalog.CURRENT_UPLOADS_SQL}),
+landed AS (SELECT file_id, count(DISTINCT line_no) AS n FROM accel_rows GROUP BY file_id)
+SELECT c.folder, c.file_name, c.file_id, f.sample_rate_hz,
+       CASE WHEN f.sample_rate_hz IS NULL THEN 'missing' WHEN f.sample_rate_hz = 10.0 THEN 'ok' ELSE 'other' END AS rate_flag,
+       coalesce(l.n, 0) AS n_samples
+FROM cur c JOIN recording_files f USING (file_id) LEFT JOIN landed l USING (file_id)
+"""
+
+UNLABELLED_RECORDINGS_SQL = f"""
+WITH cur AS ({catalog.CURRENT_UPLOADS_SQL}),
+k AS (SELECT DISTINCT folder, kind FROM datasets WHERE kind IN ('study', 'user')),
+issues AS (
+  SELECT c.folder, c.recording, 'no_side' AS issue, k.kind FROM cur c JOIN k USING (folder) WHERE c.side IS NULL
+  UNION ALL
+  SELECT c.folder, c.recording, 'no_cohort', k.kind FROM cur c JOIN k USING (folder)
+  WHERE k.kind = 'study' AND NOT c.in_normal AND NOT c.in_injury
+  UNION ALL
+  SELECT c.folder, c.recording, 'both_cohorts', k.kind FROM cur c JOIN k USING (folder)
+  WHERE k.kind = 'study' AND c.in_normal AND c.in_injury
+)
+SELECT DISTINCT folder, recording, issue, kind FROM issues
+"""

@@ -65,3 +65,19 @@ def recording_key(recording_files: DataFrame) -> DataFrame:
     return label(latest_per_name(recording_files)).select(
         "folder", "file_name", "file_id", "uploaded_at", "recording", "side", "in_normal", "in_injury"
     )
+
+
+# The current upload per file name with its labels, as SQL over the upload catalog.
+CURRENT_UPLOADS_SQL = """
+SELECT folder, file_name, file_id, uploaded_at, recording,
+       CASE WHEN starts_with(recording, 'L') THEN 'L' WHEN starts_with(recording, 'R') THEN 'R' END AS side,
+       contains(recording, 'normal') AS in_normal,
+       contains(recording, 'injury') AS in_injury
+FROM (
+  SELECT folder, file_name, file_id, uploaded_at,
+         CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '(?s)^(.*)\\.[^.]*$', 1)
+              ELSE file_name END AS recording,
+         row_number() OVER (PARTITION BY folder, file_name ORDER BY uploaded_at DESC, file_id DESC) AS rn
+  FROM recording_files
+) WHERE rn = 1
+"""
