@@ -58,6 +58,7 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(CSV_SCHEMA)
         .option("header", False)
         .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
         .csv(path)
         .select(
             "*",
