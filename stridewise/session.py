@@ -7,10 +7,11 @@ local runs and tests.  On a cluster, pass the same settings to
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, AQE for join strategy,
 # partition coalescing and skew splitting at run time, Arrow for pandas UDFs.
@@ -41,9 +42,9 @@ def build_session(master: str = "local[*]", app: str = "stridewise", shuffle_par
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to a checkpoint folder already set on the context.  Only where
-    neither exists (a local run) is a fresh folder under the system temporary
-    directory chosen and set on the context.
+    Falls back to a checkpoint folder already set on the context.  Only a local
+    session, whose tasks all see the same disk, may run without either: it gets
+    a fresh folder under the system temporary directory.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,22 +53,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     existing = sc._jsc.sc().getCheckpointDir()
     if existing.isDefined():
         return existing.get()
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="stridewise-ckpt-")
     sc.setCheckpointDir(local)
     return local
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the checkpoint folder for a table that cuts lineage."""
-    root = checkpoint_dir(spark)
-    return os.path.join(root, f"{name}-{os.getpid()}-{next(_counter)}")
+    """A path under the checkpoint folder that no other job has used."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
-
-
-_counter = _count()
+def stored(df: DataFrame, name: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
