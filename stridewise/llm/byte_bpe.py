@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -27,12 +28,7 @@ from stridewise.llm.tables import read_table, tokenizer_file
 # How texts split into the units that are encoded one by one, as the vocabulary's publishers define it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _slots(hashes: np.ndarray, shift: np.ndarray, size: int) -> np.ndarray:
-    mixed = (hashes ^ (shift.astype(np.uint64) * MIX)) * MIX
-    return ((mixed >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
+MIX, LOW_64 = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
 class PerfectHash:
@@ -43,37 +39,37 @@ class PerfectHash:
     """
 
     def __init__(self, keys: list[bytes]):
-        self.keys, self.size, self.groups = keys, len(keys), max(1, len(keys) // 3)
-        hashes = self._hashes(keys)
-        group = (hashes % np.uint64(self.groups)).astype(np.int64)
-        order, sizes = np.argsort(group, kind="stable"), np.bincount(group, minlength=self.groups)
-        ends = np.cumsum(sizes)
-        self.shift, self.at = np.zeros(self.groups, dtype=np.int64), np.full(self.size, -1, dtype=np.int64)
-        several = int((sizes > 1).sum())
-        by_size = np.argsort(-sizes, kind="stable")
-        for g in by_size[:several]:
-            members = order[ends[g] - sizes[g] : ends[g]]
-            while not self._fits(slots := _slots(hashes[members], self.shift[g].repeat(sizes[g]), self.size)):
-                self.shift[g] += 1
-            self.at[slots] = members
-        slots, alone = np.flatnonzero(self.at < 0), by_size[several : int((sizes > 0).sum())]
-        self.shift[alone], self.at[slots] = -1 - slots, order[ends[alone] - 1]
-
-    def _fits(self, slots: np.ndarray) -> bool:
-        return len(set(slots.tolist())) == len(slots) and bool((self.at[slots] < 0).all())
-
-    @staticmethod
-    def _hashes(keys: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-
-    def find(self, keys: list[bytes]) -> list[int]:
-        """The position of each key, -1 for a string that isn't one."""
-        if not self.size:
-            return [-1] * len(keys)
-        hashes = self._hashes(keys)
-        shift = self.shift[(hashes % np.uint64(self.groups)).astype(np.int64)]
-        found = self.at[np.where(shift < 0, -1 - shift, _slots(hashes, np.maximum(shift, 0), self.size))].tolist()
-        return [at if self.keys[at] == key else -1 for at, key in zip(found, keys, strict=True)]
+        self.keys, self.groups = keys, max(1, len(keys) // 2)
+        self.shift, self.at = [0] * self.groups, [-1] * len(keys)
+        groups: dict[int, list[tuple[int, int]]] = {}
+        for position, key in enumerate(keys):
+            hashed = xxhash.xxh3_64_intdigest(key)
+            groups.setdefault(hashed % self.groups, []).append((hashed, position))
+        for group, members in sorted(groups.items(), key=lambda item: -len(item[1])):
+            if len(members) == 1:
+                break
+            shift, slots = -1, [0, 0]
+            while len(set(slots)) < len(members) or any(self.at[slot] >= 0 for slot in slots):
+                shift += 1
+                slots = [self._slot(hashed, shift) for hashed, _ in members]
+            self.shift[group] = shift
+            for slot, (_, position) in zip(slots, members, strict=True):
+                self.at[slot] = position
+        free = (slot for slot, position in enumerate(self.at) if position < 0)
+        for group, slot in zip([group for group, members in groups.items() if len(members) == 1], list(free), strict=True):
+            self.shift[group], self.at[slot] = -1 - slot, groups[group][0][1]
+
+    def _slot(self, hashed: int, shift: int) -> int:
+        return (((hashed ^ shift * MIX) * MIX & LOW_64) >> 32) % len(self.keys)
+
+    def find(self, key: bytes) -> int:
+        """The position of ``key``, -1 for a string that isn't a key."""
+        if not self.keys:
+            return -1
+        hashed = xxhash.xxh3_64_intdigest(key)
+        shift = self.shift[hashed % self.groups]
+        at = self.at[-1 - shift if shift < 0 else self._slot(hashed, shift)]
+        return at if self.keys[at] == key else -1
 
 
 class BytePairEncoder:
@@ -82,7 +78,7 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.ids = ranks, list(ranks.values())
         self.whole = PerfectHash(list(ranks))
-        self.units = PieceMemo(self._encode_units)
+        self.units = PieceMemo(self._encode_units, most=1_000_000)
         self.pattern = regex.compile(SPLIT_PATTERN)
 
     def merge(self, unit: bytes) -> list[int]:
@@ -111,10 +107,7 @@ class BytePairEncoder:
 
     def _encode_units(self, units: list[str]) -> list[bytes]:
         raw = [unit.encode() for unit in units]
-        return [
-            np.array([self.ids[at]] if at >= 0 else self.merge(unit), dtype=np.int32).tobytes()
-            for unit, at in zip(raw, self.whole.find(raw), strict=True)
-        ]
+        return [array("i", [self.ids[at]] if (at := self.whole.find(unit)) >= 0 else self.merge(unit)).tobytes() for unit in raw]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
@@ -130,7 +123,7 @@ def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
 @functools.lru_cache(maxsize=2)
 def _encoder(ranks_file: bytes) -> tuple[PieceMemo, PieceMemo]:
     encoder = BytePairEncoder(read_ranks(ranks_file))
-    return PieceMemo(encoder.encode, most=100_000), PieceMemo(encoder.encode, prefix=" ")
+    return PieceMemo(encoder.encode, most=100_000), PieceMemo(encoder.encode, prefix=" ", most=200_000)
 
 
 @functools.lru_cache(maxsize=2)

@@ -9,12 +9,15 @@ pieces out to the places of the plan by their rank among equal lengths.
 from __future__ import annotations
 
 import functools
+import json
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -29,12 +32,47 @@ ID_BYTES = 4
 MOST_RANK_BINS = 50_000
 
 
+# Byte-level vocabularies write visible Latin-1 characters as themselves and the other bytes as U+0100 onwards.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_NAMES = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(0x100)).difference(VISIBLE)))}
+
+
+class WordEncoder:
+    """Ids of text pieces under a tokenizer that lower-cases, splits by a pattern and merges bytes.
+
+    Its Unicode normalisation takes most of the time and changes nothing but
+    the case of composed Latin text, so the parts of such pieces go to its
+    merge model directly, each distinct one once.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        content = json.loads(definition)
+        self.special = [token["content"] for token in content["added_tokens"]]
+        self.parts = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.known = PieceMemo(self._merge, most=1_000_000)
+
+    def _merge(self, parts: list[str]) -> list[bytes]:
+        merge = self.tokenizer.model.tokenize
+        named = (part.encode().decode("latin-1").translate(BYTE_NAMES) for part in parts)
+        return [array("I", [token.id for token in merge(part)]).tobytes() for part in named]
+
+    def _is_plain(self, piece: str) -> bool:
+        return max(piece, default="") < "\u0250" and unicodedata.is_normalized("NFC", piece) and not any(name in piece for name in self.special)
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        plain = [self._is_plain(piece) for piece in pieces]
+        cut = [self.parts.findall(piece.lower()) if is_plain else () for piece, is_plain in zip(pieces, plain, strict=True)]
+        self.known.learn(cut)
+        other = iter(self.tokenizer.encode_batch([piece for piece, is_plain in zip(pieces, plain, strict=True) if not is_plain], add_special_tokens=False))
+        return [b"".join(map(self.known.__getitem__, parts)) if is_plain else array("I", next(other).ids).tobytes() for parts, is_plain in zip(cut, plain, strict=True)]
+
+
 @functools.lru_cache(maxsize=2)
 def _id_memo(definition: str) -> PieceMemo:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    return PieceMemo(lambda pieces: [array("I", found.ids).tobytes() for found in tokenizer.encode_batch(pieces, add_special_tokens=False)])
+    return PieceMemo(WordEncoder(definition).encode, most=200_000)
 
 
 def encode_words(text: Column, definition: str, closing_id: int = 0) -> Column:

@@ -26,7 +26,7 @@ class PieceMemo(dict):
     memory: the memo is emptied before a batch when it holds more pieces.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], prefix: str = "", most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list], prefix: str = "", most: int = 400_000):
         super().__init__()
         self.encode, self.prefix, self.most = encode, prefix, most
 
@@ -34,7 +34,9 @@ class PieceMemo(dict):
         if len(self) > self.most:
             self.clear()
         new = list(set().union(*pieces).difference(self))
-        self.update(zip(new, self.encode([self.prefix + piece for piece in new]), strict=True))
+        for start in range(0, len(new), 20_000):
+            part = new[start : start + 20_000]
+            self.update(zip(part, self.encode([self.prefix + piece for piece in part]), strict=True))
 
 
 def cut_before_words(text: str) -> tuple[str, list[str]]:
