@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from stridewise.llm.pieces import PieceMemo, balanced, cut_before_words, strings
+from stridewise.llm.pieces import PartMemo, balanced, is_latin, latin_pattern, strings
 from stridewise.llm.tables import read_table, tokenizer_file
 
 # How texts split into the units that are encoded one by one, as the vocabulary's publishers define it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MIX, LOW_64 = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
@@ -78,8 +78,8 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.ids = ranks, list(ranks.values())
         self.whole = PerfectHash(list(ranks))
-        self.units = PieceMemo(self._encode_units, most=1_000_000)
-        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.units = PartMemo(self._encode_unit, most=500_000)
+        self.pattern, self.latin = regex.compile(SPLIT_PATTERN), latin_pattern(SPLIT_PATTERN)
 
     def merge(self, unit: bytes) -> list[int]:
         """Ids of a string that is no token: the pair of lowest rank merges first, the left one on ties."""
@@ -105,15 +105,15 @@ class BytePairEncoder:
             start = after[start]
         return ids
 
-    def _encode_units(self, units: list[str]) -> list[bytes]:
-        raw = [unit.encode() for unit in units]
-        return [array("i", [self.ids[at]] if (at := self.whole.find(unit)) >= 0 else self.merge(unit)).tobytes() for unit in raw]
+    def _encode_unit(self, unit: str) -> bytes:
+        raw = unit.encode()
+        at = self.whole.find(raw)
+        return array("i", [self.ids[at]] if at >= 0 else self.merge(raw)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        cut = [self.pattern.findall(text) for text in texts]
-        self.units.learn(cut)
-        return [b"".join(map(self.units.__getitem__, units)) for units in cut]
+        known = self.units.trimmed().__getitem__
+        return [b"".join(map(known, (self.latin if is_latin(text) else self.pattern).findall(text))) for text in texts]
 
 
 def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
@@ -121,9 +121,8 @@ def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(ranks_file: bytes) -> tuple[PieceMemo, PieceMemo]:
-    encoder = BytePairEncoder(read_ranks(ranks_file))
-    return PieceMemo(encoder.encode, most=100_000), PieceMemo(encoder.encode, prefix=" ", most=200_000)
+def _encoder(ranks_file: bytes) -> BytePairEncoder:
+    return BytePairEncoder(read_ranks(ranks_file))
 
 
 @functools.lru_cache(maxsize=2)
@@ -141,14 +140,11 @@ def encode(text: Column, ranks_file: bytes) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        heads, words = _encoder(ranks_file)
+        encoder = _encoder(ranks_file)
         for batch in batches:
             found: list[bytes] = []
             for part in balanced(batch):
-                cut = [cut_before_words(one) for one in strings(part)]
-                heads.learn([[head for head, _ in cut]])
-                words.learn([rest for _, rest in cut])
-                found += [heads[head] + b"".join(map(words.__getitem__, rest)) for head, rest in cut]
+                found += encoder.encode(strings(part))
             ends = np.cumsum([0, *map(len, found)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 

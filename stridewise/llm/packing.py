@@ -17,12 +17,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from stridewise.llm.pieces import PieceMemo, balanced, strings
+from stridewise.llm.pieces import PartMemo, PieceMemo, balanced, is_latin, latin_pattern, strings
 from stridewise.llm.tables import read_table, tokenizer_file
 from stridewise.session import stored
 
@@ -38,11 +37,11 @@ BYTE_NAMES = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(0x100)).
 
 
 class WordEncoder:
-    """Ids of text pieces under a tokenizer that lower-cases, splits by a pattern and merges bytes.
+    """Ids of texts under a tokenizer that lower-cases, splits by a pattern and merges bytes.
 
     Its Unicode normalisation takes most of the time and changes nothing but
-    the case of composed Latin text, so the parts of such pieces go to its
-    merge model directly, each distinct one once.
+    the case of Latin-1 text.  The parts of such texts go to its merge model
+    directly, each distinct one once; other texts go through it word by word.
     """
 
     def __init__(self, definition: str):
@@ -51,28 +50,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         content = json.loads(definition)
         self.special = [token["content"] for token in content["added_tokens"]]
-        self.parts = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.known = PieceMemo(self._merge, most=1_000_000)
+        self.pattern = latin_pattern(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.parts = PartMemo(self._merge, most=700_000)
+        self.words = PieceMemo(self._encode_words, most=200_000)
 
-    def _merge(self, parts: list[str]) -> list[bytes]:
-        merge = self.tokenizer.model.tokenize
-        named = (part.encode().decode("latin-1").translate(BYTE_NAMES) for part in parts)
-        return [array("I", [token.id for token in merge(part)]).tobytes() for part in named]
+    def _merge(self, part: str) -> bytes:
+        named = part.encode().decode("latin-1").translate(BYTE_NAMES)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(named)]).tobytes()
 
-    def _is_plain(self, piece: str) -> bool:
-        return max(piece, default="") < "\u0250" and unicodedata.is_normalized("NFC", piece) and not any(name in piece for name in self.special)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
-    def encode(self, pieces: list[str]) -> list[bytes]:
-        plain = [self._is_plain(piece) for piece in pieces]
-        cut = [self.parts.findall(piece.lower()) if is_plain else () for piece, is_plain in zip(pieces, plain, strict=True)]
-        self.known.learn(cut)
-        other = iter(self.tokenizer.encode_batch([piece for piece, is_plain in zip(pieces, plain, strict=True) if not is_plain], add_special_tokens=False))
-        return [b"".join(map(self.known.__getitem__, parts)) if is_plain else array("I", next(other).ids).tobytes() for parts, is_plain in zip(cut, plain, strict=True)]
+    def _is_plain(self, text: str) -> bool:
+        return is_latin(text) and not any(name in text for name in self.special)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        plain, parts = [self._is_plain(text) for text in texts], self.parts.trimmed()
+        self.words.learn(text.split(" ") for text, is_plain in zip(texts, plain, strict=True) if not is_plain)
+        return [
+            b"".join(map(parts.__getitem__, self.pattern.findall(text.lower())) if is_plain else map(self.words.__getitem__, text.split(" ")))
+            for text, is_plain in zip(texts, plain, strict=True)
+        ]
 
 
 @functools.lru_cache(maxsize=2)
-def _id_memo(definition: str) -> PieceMemo:
-    return PieceMemo(WordEncoder(definition).encode, most=200_000)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def encode_words(text: Column, definition: str, closing_id: int = 0) -> Column:
@@ -85,13 +88,11 @@ def encode_words(text: Column, definition: str, closing_id: int = 0) -> Column:
 
     @F.arrow_udf(BinaryType())
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = _id_memo(definition)
+        encoder = _encoder(definition)
         for batch in batches:
             found: list[bytes] = []
             for part in balanced(batch):
-                cut = [one.split(" ") for one in strings(part)]
-                memo.learn(cut)
-                found += [b"".join(map(memo.__getitem__, words)) + closing for words in cut]
+                found += [ids + closing for ids in encoder.encode(strings(part))]
             yield pa.array(found, pa.binary())
 
     return ids(text)

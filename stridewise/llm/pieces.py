@@ -8,6 +8,7 @@ tokenizer see every distinct piece once and put the results together again.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,30 @@ WHITE_RUN = re.compile(r"\s ")
 BEFORE_WORD = re.compile(r"(?<=\S)(?= )")
 
 
+LATIN_1 = [chr(code) for code in range(0x100)]
+# What \s stands for in Unicode patterns, as far as it is Latin-1.
+LATIN_SPACE = r"\t-\r \x85\xa0"
+
+
+def latin_pattern(pattern: str) -> re.Pattern:
+    r"""A Unicode split pattern for texts of Latin-1 characters, which the ``re`` module runs faster.
+
+    ``\p{L}`` and ``\p{N}`` must stand in brackets.
+    """
+    for kind in "LN":
+        members = "".join(c for c in LATIN_1 if unicodedata.category(c)[0] == kind)
+        pattern = pattern.replace(rf"\p{{{kind}}}", members)
+    return re.compile(pattern.replace(r"[^\s", f"[^{LATIN_SPACE}").replace(r"\s", f"[{LATIN_SPACE}]").replace(r"\S", f"[^{LATIN_SPACE}]"))
+
+
+def is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class PieceMemo(dict):
     """What ``encode`` returns for text pieces, forgotten when there are too many.
 
@@ -39,6 +64,26 @@ class PieceMemo(dict):
             self.update(zip(part, self.encode([self.prefix + piece for piece in part]), strict=True))
 
 
+class PartMemo(dict):
+    """What ``encode`` returns for one text part, found out when it is first asked for.
+
+    ``trimmed`` is to be called before each batch; it empties a memo of more than ``most`` parts.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.encode, self.most = encode, most
+
+    def __missing__(self, part: str) -> bytes:
+        found = self[part] = self.encode(part)
+        return found
+
+    def trimmed(self) -> PartMemo:
+        if len(self) > self.most:
+            self.clear()
+        return self
+
+
 def cut_before_words(text: str) -> tuple[str, list[str]]:
     """The first piece of a text, and the rest without the one space each starts with.
 
