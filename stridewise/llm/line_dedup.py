@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 
 from stridewise.llm.bloom import Bloom, first_longs, seen_twice
 from stridewise.llm.tables import read_table
@@ -47,9 +47,8 @@ def _suspected(line: Column, twice) -> Column:
 
 
 def _without_lines(text: Column, dropped: Column) -> Column:
-    schema = StructType.fromDDL("text string, n_lines long, n_dropped long")
 
-    @F.arrow_udf(schema)
+    @F.arrow_udf("text string, n_lines long, n_dropped long")
     def without(texts: pa.Array, drops: pa.Array) -> pa.Array:
         rows = []
         for one, drop in zip(texts.to_pylist(), drops.to_pylist(), strict=True):
