@@ -27,7 +27,7 @@ PRIOR_WEIGHT = 500.0
 # Each word costs this much, so that passages end where toxic words do.
 WORD_COST = 0.05
 # Standard errors taken off a word's log-odds, so that rare words of a few similar documents weigh little.
-CAUTION = 3.0
+CAUTION = 2.0
 PASSAGE = pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("score", pa.float64())])
 
 
