@@ -23,14 +23,17 @@ from stridewise.session import stored
 
 WORDS = 5
 # Bytes of all filters for repeated n-grams together, and of the levels of frequent ones.
-FILTER_BYTES, LEVEL_BYTES = 1 << 24, 1 << 22
+FILTER_BYTES, LEVEL_BYTES = 1 << 25, 1 << 22
 FREQUENT = 8
 # N-grams that a task sorts at once, and bytes of n-gram sets that one comparison holds.
-SORTED_AT_ONCE, COMPARED_BYTES = 3_000_000, 16 << 20
+SORTED_AT_ONCE, COMPARED_BYTES = 2_000_000, 16 << 20
+# A table of candidates is sent to all tasks up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = 2_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
-SCATTER = np.uint32(2654435761)
+# Odd factors that turn one 32-bit value into several places of a filter.
+SCATTER = [np.uint32(x) for x in (1, 2654435761, 2246822519, 3266489917)]
 
-_word_hashes = PartMemo(xxhash.xxh3_64_intdigest, most=500_000)
+_word_hashes = PartMemo(xxhash.xxh3_64_intdigest, most=300_000)
 
 
 def ngram_hashes(text: str) -> np.ndarray:
@@ -67,15 +70,16 @@ class Rarity:
     levels: np.ndarray
 
     @staticmethod
-    def bits(low: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Two places among ``size`` bits for each 32-bit value."""
-        return low % np.uint32(size), (low * SCATTER >> np.uint32(3)) % np.uint32(size)
+    def bits(low: np.ndarray, size: int) -> list[np.ndarray]:
+        """Places among ``size`` bits for each 32-bit value."""
+        return [(low * factor >> np.uint32(4)) % np.uint32(size) for factor in SCATTER]
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """0 for n-grams of one document, 1 for rare ones, more for frequent ones."""
         bucket, low = split(grams, len(self.repeated))
-        first, second = self.bits(low, self.repeated.shape[1] * 8)
-        found = (self.repeated[bucket, first >> 3] >> (first & 7)) & (self.repeated[bucket, second >> 3] >> (second & 7)) & 1
+        found = np.ones(len(grams), np.uint8)
+        for place in self.bits(low, self.repeated.shape[1] * 8):
+            found &= self.repeated[bucket, place >> 3] >> (place & 7).astype(np.uint8)
         return found * (1 + self.levels[bucket, low % np.uint32(self.levels.shape[1])])
 
 
@@ -133,9 +137,9 @@ def find_repeated(texts: DataFrame, buckets: int) -> Rarity:
 
 
 def _ngram_sets(text: Column, rarity) -> Column:
-    """Size and digest of each text's set, its shared n-grams, and those it is joined on with their places."""
+    """Size and hash of each text's set, its shared n-grams, and those it is joined on with their places."""
 
-    @F.arrow_udf("n long, digest binary, shared binary, prefix array<long>, places binary")
+    @F.arrow_udf("n long, node long, shared binary, prefix array<long>, places binary")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
@@ -147,12 +151,12 @@ def _ngram_sets(text: Column, rarity) -> Column:
                     # Similar sets share at least three quarters of either, and so one of the rarest quarter and one more.
                     order = np.lexsort((grams, level))[: len(grams) - -(-3 * len(grams) // 4) + 1]
                     places = np.flatnonzero(level[order] > 0).astype(np.int32)
-                    rows.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None, grams[level > 0].tobytes(), grams[order[places]].view(np.int64), places.tobytes()))
-            n, digest, shared, prefix, places = zip(*rows, strict=True) if rows else ((),) * 5
+                    rows.append((len(grams), int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).view(np.int64)) if len(grams) else None, grams[level > 0].tobytes(), grams[order[places]].view(np.int64), places.tobytes()))
+            n, node, shared, prefix, places = zip(*rows, strict=True) if rows else ((),) * 5
             ends = np.cumsum([0, *map(len, prefix)]).astype(np.int32)
             prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *prefix])))
-            columns = [pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(shared, pa.binary()), prefix, pa.array(places, pa.binary())]
-            yield pa.StructArray.from_arrays(columns, ["n", "digest", "shared", "prefix", "places"])
+            columns = [pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(shared, pa.binary()), prefix, pa.array(places, pa.binary())]
+            yield pa.StructArray.from_arrays(columns, ["n", "node", "shared", "prefix", "places"])
 
     return sets(text)
 
@@ -202,14 +206,14 @@ def linked(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], prefixes:
 def _compare(table: pa.Table) -> pa.Table:
     """Links within each comparison (``unit``) of a task."""
     links: list[tuple[int, int]] = []
-    table = table.sort_by([("unit", "ascending"), ("n", "ascending"), ("id", "ascending")])
+    table = table.sort_by([("unit", "ascending"), ("n", "ascending"), ("node", "ascending")])
     units = table.column("unit").to_numpy()
     starts = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1]])).tolist()
     for start, end in zip(starts, [*starts[1:], len(units)], strict=True):
         part = table.slice(start, end - start)
         sets, places = ([np.frombuffer(x, kind) for x in part.column(c).to_pylist()] for c, kind in (("shared", np.uint64), ("places", np.int32)))
         prefixes = [np.array(x, np.int64).view(np.uint64) for x in part.column("prefix").to_pylist()]
-        links += linked(part.column("id").to_numpy(), part.column("n").to_numpy(), sets, prefixes, places, part.column("side").to_numpy())
+        links += linked(part.column("node").to_numpy(), part.column("n").to_numpy(), sets, prefixes, places, part.column("side").to_numpy())
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -227,31 +231,34 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rarity = spark.sparkContext.broadcast(find_repeated(documents.where("doc_id is not null").select("text"), min(buckets, 1 << 16)))
     sets = stored(documents.select("doc_id", _ngram_sets(F.col("text"), rarity).alias("set")).select("doc_id", "set.*"), "ngram-sets")
 
-    usable = sets.where("doc_id is not null and digest is not null")
-    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    firsts = usable.where("size(prefix) > 0").join(classes.where("id is not null"), "digest").where("doc_id = id").dropDuplicates(["digest"])
-    firsts = stored(firsts.select("id", "n", "shared", "prefix", "places"), "ngram-classes")
-    grams = firsts.select("id", F.explode("prefix").alias("gram"))
-    hubs = grams.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
-    candidates = connected_components(grams.join(hubs, "gram").select("id", "hub").distinct())
+    usable = sets.where("doc_id is not null and node is not null")
+    grams = usable.select("node", F.explode("prefix").alias("gram"))
+    hubs = grams.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
+    candidates = stored(connected_components(grams.join(hubs, "gram").select("node", "hub").distinct()), "candidates").withColumnRenamed("id", "node")
+    if candidates.count() <= BROADCAST_ROWS:
+        candidates = F.broadcast(candidates)
 
-    members = firsts.join(candidates, "id").withColumn("bytes", F.octet_length("shared") + 100)
+    members = usable.join(candidates, "node").dropDuplicates(["node"]).withColumn("bytes", F.octet_length("shared") + 100)
+    members = stored(members.select("node", "n", "shared", "prefix", "places", "component", "bytes"), "candidate-sets")
     groups = members.groupBy("component").agg(F.sum("bytes").alias("total"))
     tasks = max(1, int(groups.agg(F.sum("total")).first()[0] or 0) // (COMPARED_BYTES // 8))
     # A group too large for one comparison is cut into blocks, and each two blocks are compared.
     blocks = F.ceil(F.col("total") / COMPARED_BYTES).cast("int")
-    members = (
+    compared = (
         members.join(groups.withColumn("blocks", blocks).drop("total"), "component")
-        .withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("side", F.pmod("node", "blocks").cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("unit", F.xxhash64("component", F.least("side", "with"), F.greatest("side", "with")))
         .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("unit", F.lit(tasks))).otherwise(F.col("unit")))
     )
-    links = members.select("task", "unit", "id", "n", "side", "shared", "prefix", "places").groupBy("task").applyInArrow(_compare, "a long, b long")
-    components = connected_components(links)
-    of_class = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    result = sets.select("doc_id", "n", "digest").join(of_class, "digest", "left")
-    return result.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+    links = compared.select("task", "unit", "node", "n", "side", "shared", "prefix", "places").groupBy("task").applyInArrow(_compare, "a long, b long")
+
+    # Groups of equal sets, joined where sets link, are named by their smallest document.
+    classes = usable.groupBy("node").agg(F.min("doc_id").alias("first"))
+    joined = classes.join(connected_components(links).withColumnRenamed("id", "node"), "node")
+    names = joined.groupBy("component").agg(F.min("first").alias("name"))
+    named = classes.join(joined.join(names, "component").select("node", "name"), "node", "left").select("node", F.coalesce("name", "first").alias("component_id"))
+    return sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(named, "node", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
