@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,11 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def hashes(texts: list[list[bytes]]) -> np.ndarray:
+    """64-bit hashes of the words of all texts in a row."""
+    return np.fromiter(map(_word_hash.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+
+
 def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte to predict with the ``DEPTH`` bytes before it as one integer, and where each text's begin.
 
@@ -83,8 +89,7 @@ def count_texts(documents: DataFrame) -> DataFrame:
                     _word_hash.trimmed()
                     texts = [words_of(text) for text in strings(part)]
                     if texts:
-                        hashed = np.fromiter((_word_hash[word] for words in texts for word in words), np.int64)
-                        for kind, keys in enumerate((windows(texts)[0], hashed)):
+                        for kind, keys in enumerate((windows(texts)[0], hashes(texts))):
                             found, counts = tally(keys)
                             sums[kind].append((found, counts * use))
             for kind in (0, 1):
@@ -249,7 +254,7 @@ def _sums(text: Column, part) -> Column:
                 _word_hash.trimmed()
                 texts = [words_of(text) for text in strings(piece)]
                 grams, starts = windows(texts)
-                values = of_words.find(np.fromiter((_word_hash[word] for words in texts for word in words), np.int64))
+                values = of_words.find(hashes(texts))
                 ends = np.cumsum([0, *map(len, texts)])
                 total, known = (np.concatenate([[0.0], np.cumsum(v)])[ends] for v in (values, values > 0))
                 for column, found in zip(columns, (np.diff(ends) + 1, np.add.reduceat(of_bytes.find(grams), starts), np.diff(total), np.diff(known)), strict=True):
