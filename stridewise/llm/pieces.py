@@ -67,9 +67,12 @@ class PieceMemo(dict):
 class PartMemo(dict):
     """What ``encode`` returns for one text part, found out when it is first asked for.
 
-    ``trimmed`` is to be called before each batch; it empties a memo of more than ``most`` parts.
+    ``trimmed`` is to be called before each batch; it empties a memo of more
+    than ``most`` parts, and the one that the Python process used before.
     """
 
+    current: PartMemo | None = None
+
     def __init__(self, encode: Callable[[str], bytes], most: int):
         super().__init__()
         self.encode, self.most = encode, most
@@ -79,6 +82,10 @@ class PartMemo(dict):
         return found
 
     def trimmed(self) -> PartMemo:
+        if PartMemo.current is not self:
+            if PartMemo.current is not None:
+                PartMemo.current.clear()
+            PartMemo.current = self
         if len(self) > self.most:
             self.clear()
         return self
