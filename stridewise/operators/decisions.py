@@ -125,9 +125,9 @@ def wide_findings(findings: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _axis_line(axis: str) -> Column:
     finding = F.col(f"finding_{axis.lower()}")
     detail = (
-        F.when(finding == "symmetric", F.lit("both feet move alike."))
-        .when(finding == "left", F.lit("the left foot may move faster than the other one."))
-        .otherwise(F.lit("the right foot may move faster than the other one."))
+        F.when(finding == "symmetric", F.lit("no difference found."))
+        .when(finding == "left", F.lit("stronger changes of pace on the left."))
+        .otherwise(F.lit("stronger changes of pace on the right."))
     )
     return F.concat(F.lit(f"{AXIS_MOTION[axis]}: "), finding, F.lit(" - "), detail)
 
@@ -136,8 +136,8 @@ def _line(code: str, text: Column | str) -> Column:
     return F.struct(F.lit(code).alias("code"), (F.lit(text) if isinstance(text, str) else text).alias("text"))
 
 
-TITLE = "Gait symmetry report"
-CLOSING = "Thank you for using the gait symmetry detector."
+TITLE = "Your walking recordings, left against right"
+CLOSING = "Record a few more walks to confirm this result."
 
 
 def report_lines(wide: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -148,23 +148,22 @@ def report_lines(wide: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     even = F.array(
         _line("title", TITLE),
-        _line("result", "Result: Symmetry"),
-        _line("reassurance", "Your left and right feet move alike; your balance looks good."),
+        _line("result", "Verdict: Symmetry"),
+        _line("reassurance", "None of the three directions sets one foot apart."),
         _line("closing", CLOSING),
     )
     uneven = F.array(
         _line("title", TITLE),
-        _line("result", "Result: Asymmetry"),
-        _line("notice", "Your two feet may not move alike when you walk. Per axis:"),
+        _line("result", "Verdict: Asymmetry"),
+        _line("notice", "The recordings differ between the feet. By direction:"),
         _line("axis_x", _axis_line("X")),
         _line("axis_y", _axis_line("Y")),
         _line("axis_z", _axis_line("Z")),
         _line(
             "causes",
-            "An uneven walk can come from an injury, tight or unbalanced muscles, a skeletal imbalance "
-            "or a walking habit.",
+            "The recordings show that the feet differ, not why: shoes, ground and how the phones were strapped count too.",
         ),
-        _line("advice", "If walking is painful, please see a doctor about it."),
+        _line("advice", "Take this report to a physician if the difference stays or a step hurts."),
         _line("closing", CLOSING),
     )
     lines = F.when(F.col("verdict") == "Symmetry", even).otherwise(uneven)

@@ -1,9 +1,10 @@
 """Incremental ingest: new uploads and newly landed lines, one increment at a time.
 
 Each increment has a watermark ``upto``: it sees the uploads made and the
-lines landed up to that instant.  Only folders with a new upload or a new
-line since the previous increment are recomputed, from all their uploads
-and lines so far, so late lines and superseding uploads are handled.
+lines landed up to that instant.  Only folders whose number of uploads or
+lines has changed since they were last recomputed are recomputed, from all
+their uploads and lines so far, so late lines, superseding uploads and files
+that land with an old time stamp are handled.
 
 The samples table is log-structured: increment ``k`` writes the full rows of
 the folders it recomputed under ``out/increment=k/folder=<name>/`` and an
@@ -27,7 +28,9 @@ from pyspark.sql import types as T
 
 from stridewise.operators import samples as sample_ops
 from stridewise.plans.gait import GaitData
+from stridewise.session import scratch_path, stored
 
+INDEX = "folder string, uploads long, lines long, increment int"
 PROGRESS = T.StructType([T.StructField("increment", T.IntegerType()), T.StructField("upto", T.TimestampType())])
 
 
@@ -57,15 +60,17 @@ class IncrementalIngest:
         return (row["k"] or 0, row["upto"])
 
     def run(self, accel_rows: DataFrame, recording_files: DataFrame, upto: datetime | None) -> bool:
-        """Runs the increment with watermark ``upto`` (``None``: everything); False if already done."""
+        """Runs the increment with watermark ``upto`` (``None``: all that has landed); False if it has nothing new."""
         k, done_upto = self.last_committed()
-        if done_upto is not None and (upto or datetime.max) <= done_upto:
+        if upto is not None and done_upto is not None and upto <= done_upto:
             return False
         increment = k + 1
         files = recording_files if upto is None else recording_files.where(F.col("uploaded_at") <= F.lit(upto))
         lines = accel_rows if upto is None else accel_rows.where(F.col("received_at") <= F.lit(upto))
-        touched = self._touched(files, lines, done_upto)
-        data = GaitData.from_frames(lines, files, None, folders=touched)
+        touched = stored(self._touched(files, lines), "touched-folders")
+        if touched.isEmpty():
+            return False
+        data = GaitData.from_frames(lines, files, None, folders=touched.select("folder"))
         rows = data.samples.select(*sample_ops.SAMPLE_COLUMNS)
         (
             rows.repartition("folder", "recording")
@@ -74,30 +79,41 @@ class IncrementalIngest:
             .partitionBy("folder")
             .parquet(os.path.join(self.out, f"increment={increment}"))
         )
-        touched.select("folder", F.lit(increment).alias("increment")).write.mode("overwrite").parquet(
+        touched.withColumn("increment", F.lit(increment)).write.mode("overwrite").parquet(
             os.path.join(self._index_dir(), f"increment={increment}")
         )
-        stamp = upto if upto is not None else datetime.max
+        # Without a watermark, later runs continue after what was really there.
+        stamp = upto or max(filter(None, (files.agg(F.max("uploaded_at")).first()[0], lines.agg(F.max("received_at")).first()[0])), default=None)
         self.spark.createDataFrame([(increment, stamp)], PROGRESS).write.mode("overwrite").parquet(
             os.path.join(self._progress_dir(), f"increment={increment}")
         )
         return True
 
-    @staticmethod
-    def _touched(files: DataFrame, lines: DataFrame, since: datetime | None) -> DataFrame:
-        if since is None:
-            return files.select("folder").unionByName(lines.select("folder")).distinct()
-        new_files = files.where(F.col("uploaded_at") > F.lit(since)).select("folder")
-        new_lines = lines.where(F.col("received_at") > F.lit(since)).select("folder")
-        return new_files.unionByName(new_lines).distinct()
+    def _touched(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        """Folders with other numbers of uploads or lines than when they were last recomputed."""
+        uploads = files.groupBy("folder").agg(F.count("*").alias("uploads"))
+        landed = lines.groupBy("folder").agg(F.count("*").alias("lines"))
+        zero = F.lit(0).cast("long")
+        now = uploads.join(landed, "folder", "full").select("folder", F.coalesce("uploads", zero).alias("uploads"), F.coalesce("lines", zero).alias("lines"))
+        return now.join(self._latest(), ["folder", "uploads", "lines"], "left_anti")
+
+    def _latest(self) -> DataFrame:
+        """The last committed index entry of each folder."""
+        try:
+            index = self.spark.read.schema(INDEX).parquet(self._index_dir())
+        except AnalysisException:
+            index = self.spark.createDataFrame([], INDEX)
+        committed = index.join(self.progress().select("increment"), "increment", "left_semi")
+        entry = F.max_by(F.struct("uploads", "lines", "increment"), "increment").alias("entry")
+        return committed.groupBy("folder").agg(entry).select("folder", "entry.*")
 
     def current(self) -> DataFrame:
         """The samples table as of the last committed increment."""
-        committed = self.progress().select("increment")
-        index = self.spark.read.parquet(self._index_dir()).join(committed, "increment", "left_semi")
-        latest = index.groupBy("folder").agg(F.max("increment").alias("increment"))
-        rows = self.spark.read.parquet(self.out).join(committed, "increment", "left_semi")
-        return rows.join(latest, ["folder", "increment"], "left_semi").select(*sample_ops.SAMPLE_COLUMNS)
+        schema = self.spark.read.parquet(self.out).schema
+        # Folder names made of digits are names, not numbers.
+        schema = T.StructType([T.StructField("folder", T.StringType()) if field.name == "folder" else field for field in schema])
+        rows = self.spark.read.schema(schema).parquet(self.out)
+        return rows.join(self._latest(), ["folder", "increment"], "left_semi").select(*sample_ops.SAMPLE_COLUMNS)
 
 
 def upload_watermarks(recording_files: DataFrame, increments: int) -> list[datetime]:
@@ -132,7 +148,6 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     Bookkeeping and output go to a fresh folder under the session's
     checkpoint folder.
     """
-    from stridewise.session import scratch_path
     from stridewise.sources import tables
 
     base = scratch_path(spark, "incremental-ingest")

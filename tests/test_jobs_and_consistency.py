@@ -151,3 +151,27 @@ def test_csv_folder_reads_in_line_order(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", small)
     assert [r["time"] for r in split] == [r["time"] for r in rows]
+
+
+def test_incremental_ingest_takes_uploads_after_a_full_run(spark, data_dir):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from stridewise.session import scratch_path
+    from stridewise.sources import tables
+    from stridewise.streaming.incremental import IncrementalIngest
+
+    root = f"{data_dir}/sf0.001"
+    lines, files = tables.accel_rows(spark, root), tables.recording_files(spark, root)
+    early = datetime(2026, 6, 1)
+    base = scratch_path(spark, "later-uploads")
+    table = IncrementalIngest(spark, f"{base}/samples", f"{base}/state")
+    assert table.run(lines.where(F.col("received_at") <= F.lit(early)), files.where(F.col("uploaded_at") <= F.lit(early)), None)
+    before = table.current().count()
+    assert table.run(lines, files, None)
+    whole = IncrementalIngest(spark, f"{base}/samples-at-once", f"{base}/state-at-once")
+    whole.run(lines, files, None)
+    assert before < table.current().count()
+    assert table.current().exceptAll(whole.current()).isEmpty() and whole.current().exceptAll(table.current()).isEmpty()
+    assert not table.run(lines, files, None)
