@@ -33,7 +33,7 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 # Odd factors that turn one 32-bit value into several places of a filter.
 SCATTER = [np.uint32(x) for x in (1, 2654435761, 2246822519, 3266489917)]
 
-_word_hashes = PartMemo(xxhash.xxh3_64_intdigest, most=300_000)
+_word_hashes = PartMemo(xxhash.xxh3_64_intdigest, most=200_000)
 
 
 def ngram_hashes(text: str) -> np.ndarray:

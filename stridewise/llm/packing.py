@@ -51,7 +51,7 @@ class WordEncoder:
         content = json.loads(definition)
         self.special = [token["content"] for token in content["added_tokens"]]
         self.pattern = latin_pattern(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.parts = PartMemo(self._merge, most=500_000)
+        self.parts = PartMemo(self._merge, most=400_000)
         self.words = PieceMemo(self._encode_words, most=100_000)
 
     def _merge(self, part: str) -> bytes:

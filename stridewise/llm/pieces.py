@@ -105,7 +105,7 @@ def cut_before_words(text: str) -> tuple[str, list[str]]:
     return head, rest
 
 
-def balanced(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def balanced(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
     """``texts`` in slices of about ``most_bytes``, so that a batch's memory doesn't depend on its row count."""
     if not len(texts):
         yield texts

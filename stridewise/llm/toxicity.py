@@ -43,7 +43,7 @@ class ToxicityModel:
     memo: PartMemo = field(init=False, repr=False, compare=False)
 
     def __post_init__(self):
-        self.memo = PartMemo(self._score, most=500_000)
+        self.memo = PartMemo(self._score, most=200_000)
 
     def __reduce__(self):
         return ToxicityModel, (self.words, self.decay, self.rate, self.intercept, self.slope)
