@@ -29,6 +29,8 @@ END = b"\n"
 # Entries of a model part that tasks hold at once; a larger model is applied part by part.
 PART_ENTRIES = 12_000_000
 SLOT_BITS = 23
+# Text that a task turns into windows at once, and distinct windows of a tree; both need some hundred bytes of memory each.
+SLICE_BYTES, TREE_WINDOWS = 1 << 20, 50_000
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 LOG_10 = np.log(10)
 
@@ -85,7 +87,7 @@ def count_texts(documents: DataFrame) -> DataFrame:
         for batch in batches:
             trains = batch.column("trains").to_numpy(zero_copy_only=False)
             for use in (False, True):
-                for part in balanced(batch.column("text").filter(pa.array(trains == use))):
+                for part in balanced(batch.column("text").filter(pa.array(trains == use)), SLICE_BYTES):
                     _word_hash.trimmed()
                     texts = [words_of(text) for text in strings(part)]
                     if texts:
@@ -191,7 +193,7 @@ def byte_model(counts: DataFrame) -> DataFrame:
     joins them at depths 0 and 1, which have at most 65,536 decisions.
     """
     spark = counts.sparkSession
-    trees = max(1, counts.count() // 200_000)
+    trees = max(1, counts.count() // TREE_WINDOWS)
     counts = counts.withColumn("tree", F.pmod(F.xxhash64(F.expr("(key >> 8) & 65535")), F.lit(trees)))
 
     def roots(part: pa.Table) -> pa.Table:
@@ -233,6 +235,15 @@ class Lookup:
         return self.values[at]
 
 
+def sorted_entries(entries: DataFrame) -> tuple[bytes, bytes]:
+    """The bytes of all keys in order, and of their values."""
+    found = entries.select("key", "value").toArrow()
+    keys, values = found.column("key").to_numpy(), found.column("value").to_numpy()
+    del found
+    order = np.argsort(keys)
+    return keys[order].tobytes(), values[order].tobytes()
+
+
 _lookups: dict[str, tuple[Lookup, Lookup]] = {}
 
 
@@ -248,7 +259,7 @@ def _sums(text: Column, part) -> Column:
         of_bytes, of_words = _lookups[name]
         for batch in batches:
             columns: list[list[np.ndarray]] = [[np.zeros(0)] for _ in range(4)]
-            for piece in balanced(batch):
+            for piece in balanced(batch, SLICE_BYTES):
                 if not len(piece):
                     continue
                 _word_hash.trimmed()
@@ -288,10 +299,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     parts = -(-max(1, entries.count()) // PART_ENTRIES)
     documents = documents.withColumn("_sums", F.expr("named_struct('n_tokens', 0L, 'bytes', 0D, 'words', 0D, 'known', 0L)"))
     for k in range(parts):
-        part = entries.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == k).toArrow().sort_by("key")
-        kinds = part.column("kind").to_numpy()
-        tables = [tuple(part.column(c).to_numpy()[kinds == kind].tobytes() for c in ("key", "value")) for kind in (0, 1)]
-        shared = spark.sparkContext.broadcast(tables)
+        part = entries.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == k)
+        shared = spark.sparkContext.broadcast([sorted_entries(part.where(F.col("kind") == kind)) for kind in (0, 1)])
         added = documents.withColumn("_more", _sums(F.col("text"), shared))
         both = [(F.col(f"_sums.{c}") + F.col(f"_more.{c}")).alias(c) for c in ("bytes", "words", "known")]
         documents = added.withColumn("_sums", F.struct(F.col("_more.n_tokens").alias("n_tokens"), *both)).drop("_more")
