@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridewise.operators.ranking import running_sums
 from stridewise.sources.catalog import COHORTS
 
 
@@ -38,9 +39,8 @@ def candidates(recordings: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def pair_by_position(cands: DataFrame, scope: Sequence[str]) -> DataFrame:
     """``pair_no`` i joins the i-th left with the i-th right key of a scope and cohort."""
-    rank = Window.partitionBy(*scope, "cohort", "side").orderBy("recording")
-    ranked = cands.withColumn("pair_no", F.row_number().over(rank))
-    return _join_sides(ranked, scope, "pair_no")
+    ranked = running_sums(cands, [*scope, "cohort", "side"], "recording", {"pair_no": F.lit(1)})
+    return _join_sides(ranked.withColumn("pair_no", F.col("pair_no").cast("int")), scope, "pair_no")
 
 
 def trial_number(recording: F.Column) -> F.Column:

@@ -127,3 +127,10 @@ def recording_counts(samples: DataFrame, keys: tuple[str, ...] = ()) -> DataFram
         kept("y").alias("m_y"),
         kept("z").alias("m_z"),
     )
+
+
+def series_lengths(counts: DataFrame) -> DataFrame:
+    """One row per series long enough to filter, with its trimmed length, from :func:`recording_counts`."""
+    kept = F.array(*[F.struct(F.lit(a).alias("axis"), F.col(f"m_{a.lower()}").alias("m")) for a in AXES])
+    series = counts.select("folder", "recording", "side", F.inline(kept)).where(filterable(F.col("m")))
+    return series.select("folder", "recording", "axis", "side", (F.col("m") - TAIL_TRIM).cast("int").alias("n_values"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 SLICE_SIZE = 20  # values per slice
 FRAME_PER_SLICE = 100  # one leading slice per 100 values of the longest series, plus one
+FRAME_COPIES = 16  # parts of a scope that meet its frame length in separate tasks
 
 
 def slice_stats(filtered: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,11 +57,17 @@ def last_usable_slice(n_values) -> F.Column:
 def leading_slices(slices: DataFrame, frame: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Keeps slices ``slice_id <= n_frame div 100`` and marks the last one the test may use.
 
-    ``last_slice`` is the largest kept slice id with a defined variance.
+    ``last_slice`` is the largest kept slice id with a defined variance.  The
+    recordings of a scope are dealt to ``FRAME_COPIES`` parts, each of which
+    joins its own copy of the frame length, so a large scope isn't one task.
     """
+    part = F.pmod(F.xxhash64("recording"), F.lit(FRAME_COPIES)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(FRAME_COPIES - 1))).alias("_part")
     limit = F.floor(F.col("n_frame") / FRAME_PER_SLICE).cast("int")
     return (
-        slices.join(frame, [*scope, "axis"])
+        slices.withColumn("_part", part)
+        .join(frame.select("*", copies), [*scope, "axis", "_part"])
+        .drop("_part")
         .where(F.col("slice_id") <= limit)
         .withColumn("last_slice", F.least(last_usable_slice(F.col("n_values")), limit))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewise.operators import filtering, slices
+from stridewise.operators.ranking import running_sums
 from stridewise.operators.samples import AXES
 from stridewise.plans.gait import GaitData, evaluate
 from stridewise.plans.study import SIGNIFICANCE, study_data
@@ -131,7 +132,9 @@ def learned_alpha(spark: SparkSession, root: str) -> DataFrame:
 
     A pair is called different when ``p_value <= alpha``.  Every distinct
     p-value is a candidate; running counts over the sorted p-values give the
-    balanced accuracy of each in one pass.
+    balanced accuracy of each in one pass.  Accuracies are compared as whole
+    numbers over a common divisor, so that equal ones tie; the smallest
+    p-value wins a tie.
     """
     tests = study_data(spark, root).evaluation().tests
     train = tests.where((F.col("status") == "ok") & F.col("cohort").isin("normal", "injury"))
@@ -139,34 +142,22 @@ def learned_alpha(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("cohort") == "injury").alias("injury_here"),
         F.count_if(F.col("cohort") == "normal").alias("normal_here"),
     )
-    upto = Window.partitionBy("axis").orderBy("p_value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("axis")
-    scored = per_value.select(
-        "axis",
-        "p_value",
-        F.sum("injury_here").over(upto).alias("injury_called"),
-        F.sum("normal_here").over(upto).alias("normal_called"),
-        F.sum("injury_here").over(whole).alias("n_injury"),
-        F.sum("normal_here").over(whole).alias("n_normal"),
-    ).withColumn(
-        "balanced_accuracy",
-        (
-            F.try_divide(F.col("injury_called"), F.col("n_injury"))
-            + F.try_divide(F.col("n_normal") - F.col("normal_called"), F.col("n_normal"))
-        )
-        / 2,
-    )
-    best = Window.partitionBy("axis").orderBy(F.desc("balanced_accuracy"), F.asc("p_value"))
-    top = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == 1)
     counts = train.groupBy("axis").agg(
         F.count_if(F.col("cohort") == "normal").alias("n_normal"),
         F.count_if(F.col("cohort") == "injury").alias("n_injury"),
     )
+    called = running_sums(per_value, ["axis"], "p_value", {"injury_called": F.col("injury_here"), "normal_called": F.col("normal_here")})
+    passed = F.col("n_normal") - F.col("normal_called")
+    right = F.col("injury_called").cast("decimal(19,0)") * F.col("n_normal") + passed.cast("decimal(19,0)") * F.col("n_injury")
+    accuracy = (F.try_divide(F.col("injury_called"), F.col("n_injury")) + F.try_divide(passed, F.col("n_normal"))) / 2
+    candidate = F.struct(right.alias("right"), (-F.col("p_value")).alias("minus_p"), accuracy.alias("balanced_accuracy"))
+    best = called.join(counts, "axis").groupBy("axis").agg(F.max(candidate).alias("best"))
+    top = best.select("axis", (-F.col("best.minus_p")).alias("alpha"), "best.balanced_accuracy")
     axes = train.sparkSession.range(1).select(F.explode(F.array(*[F.lit(a) for a in AXES])).alias("axis"))
     both = (F.col("n_normal") > 0) & (F.col("n_injury") > 0)
     return (
         axes.join(counts, "axis", "left")
-        .join(top.select("axis", F.col("p_value").alias("alpha"), "balanced_accuracy"), "axis", "left")
+        .join(top, "axis", "left")
         .select(
             "axis",
             F.when(both, F.col("alpha")).alias("alpha"),
@@ -177,7 +168,7 @@ def learned_alpha(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Share of study recordings held out from training the classifier, chosen by hash of the key.
+# Share of study pairs held out from training the classifier, chosen by hash.
 HOLDOUT_SHARE = 0.3
 
 
@@ -194,8 +185,8 @@ def recording_features(spark: SparkSession, root: str) -> DataFrame:
         *[F.max(F.when(F.col("axis") == a, F.log(F.col("mean_var")))).alias(f"own_{a}") for a in AXES]
     )
     paired = ev.pairs.where(F.col("status") == "paired")
-    partners = paired.select("folder", "cohort", F.col("left_recording").alias("recording"), F.col("right_recording").alias("partner")).unionByName(
-        paired.select("folder", "cohort", F.col("right_recording").alias("recording"), F.col("left_recording").alias("partner"))
+    partners = paired.select("folder", "cohort", "pair_no", F.col("left_recording").alias("recording"), F.col("right_recording").alias("partner")).unionByName(
+        paired.select("folder", "cohort", "pair_no", F.col("right_recording").alias("recording"), F.col("left_recording").alias("partner"))
     )
     single = partners.where(~(F.col("recording").contains("normal") & F.col("recording").contains("injury")))
     other = wide.select(F.col("folder"), F.col("recording").alias("partner"), *[F.col(f"own_{a}").alias(f"partner_{a}") for a in AXES])
@@ -207,6 +198,7 @@ def recording_features(spark: SparkSession, root: str) -> DataFrame:
         "folder",
         "recording",
         "cohort",
+        "pair_no",
         (F.col("cohort") == "injury").cast("double").alias("label"),
         *cols,
     )
@@ -216,8 +208,9 @@ def cohort_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Injury-or-normal predictions for study recordings from a logistic model.
 
     The model is trained with Spark ML on about 70% of the labelled study
-    recordings, chosen by a hash of their key, and applied to all; ``split``
-    tells training rows from the held-out ones, on which accuracy is judged.
+    pairs, chosen by a hash, and applied to all recordings; ``split`` tells
+    training rows from the held-out ones, on which accuracy is judged.  Both
+    feet of a pair share their features, so they are on the same side.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -226,7 +219,7 @@ def cohort_classifier(spark: SparkSession, root: str) -> DataFrame:
 
     feats = recording_features(spark, root)
     cols = [c for c in feats.columns if c.startswith(("own_", "partner_", "diff_"))]
-    held_out = (F.abs(F.xxhash64("folder", "recording")) % 1000) < int(HOLDOUT_SHARE * 1000)
+    held_out = (F.abs(F.xxhash64("folder", "cohort", "pair_no")) % 1000) < int(HOLDOUT_SHARE * 1000)
     data = feats.withColumn("split", F.when(held_out, F.lit("test")).otherwise(F.lit("train")))
     abs_diffs = [F.abs(F.col(f"diff_{a}")).alias(f"absdiff_{a}") for a in AXES]
     data = data.select("*", *abs_diffs)

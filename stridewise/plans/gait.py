@@ -153,11 +153,25 @@ class GaitData:
         )
 
     @cached_property
-    def analysed(self) -> DataFrame:
-        """Current recordings with at least one sample after the head trim, with folder kind."""
-        usable = self.recordings.where(F.col("n_samples") > samples.HEAD_TRIM).select("folder", "recording", "side")
+    def counts(self) -> DataFrame:
+        """The same as ``recordings``, for queries that need no filtered values: the filter doesn't run."""
+        return shared(samples.recording_counts(self.samples))
+
+    @cached_property
+    def lengths(self) -> DataFrame:
+        """The same as ``series``, from ``counts``: filtering keeps the length of a series."""
+        return samples.series_lengths(self.counts)
+
+    def with_kind(self, recordings: DataFrame) -> DataFrame:
+        """Recordings with at least one sample after the head trim, with folder kind."""
+        usable = recordings.where(F.col("n_samples") > samples.HEAD_TRIM).select("folder", "recording", "side")
         return usable.join(self.kinds, "folder")
 
+    @cached_property
+    def analysed(self) -> DataFrame:
+        """Current recordings that can be paired, with folder kind."""
+        return self.with_kind(self.recordings)
+
     def evaluation(self, coverage: str = "leading", pairing_by: str = "position") -> Evaluation:
         return evaluate(self.slices, self.series, self.analysed, ["folder"], coverage, pairing_by)
 

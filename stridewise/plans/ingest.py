@@ -85,7 +85,7 @@ def lowpass(spark: SparkSession, root: str) -> DataFrame:
 
 def recording_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per current recording: the counts that decide whether it can be analysed, and a status."""
-    counts = GaitData(spark, root).recordings
+    counts = GaitData(spark, root).counts
     status = (
         F.when(F.col("n_samples") <= ops.HEAD_TRIM, F.lit("vanished"))
         .when(

@@ -37,13 +37,13 @@ def study_data(spark: SparkSession, root: str, **options) -> GaitData:
 
 def frame_length(spark: SparkSession, root: str) -> DataFrame:
     """Longest filtered series per folder and axis."""
-    return slices.frame_length(GaitData(spark, root).series, ["folder"])
+    return slices.frame_length(GaitData(spark, root).lengths, ["folder"])
 
 
 def assign_slices(spark: SparkSession, root: str) -> DataFrame:
     """Filtered values with their slice id, leading slices only."""
     data = GaitData(spark, root)
-    frame = slices.frame_length(data.series, ["folder"])
+    frame = slices.frame_length(data.lengths, ["folder"])
     limit = F.floor(F.col("n_frame") / slices.FRAME_PER_SLICE)
     return (
         data.filtered.withColumn("slice_id", F.floor(F.col("pos") / slices.SLICE_SIZE).cast("int"))
@@ -67,7 +67,7 @@ def label_side(spark: SparkSession, root: str) -> DataFrame:
     """Filtered series of left or right recordings, with their length."""
     return (
         GaitData(spark, root)
-        .series.where(F.col("side").isNotNull())
+        .lengths.where(F.col("side").isNotNull())
         .select("folder", "recording", "axis", "side", F.col("n_values"))
     )
 
@@ -75,13 +75,15 @@ def label_side(spark: SparkSession, root: str) -> DataFrame:
 def label_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Recordings of study folders per cohort label in their key."""
     data = study_data(spark, root)
-    study = data.analysed.where(F.col("kind") == "study")
+    study = data.with_kind(data.counts).where(F.col("kind") == "study")
     return pairing.cohorts_of(study).select("folder", "recording", "cohort", "side")
 
 
 def pair_recordings(spark: SparkSession, root: str) -> DataFrame:
     """Left and right recordings paired by position within folder and cohort."""
-    return GaitData(spark, root).evaluation().pairs.select(
+    data = GaitData(spark, root)
+    candidates = pairing.candidates(data.with_kind(data.counts), ["folder"])
+    return pairing.pair_by_position(candidates, ["folder"]).select(
         "folder", "cohort", "pair_no", "left_recording", "right_recording", "status"
     )
 
