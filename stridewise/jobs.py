@@ -4,8 +4,10 @@
     python -m stridewise.jobs study    <tables> <out>
     python -m stridewise.jobs detector <tables> <out>
 
-``<tables>`` is a folder with one Parquet table per landing table.  Each job
-replaces the outputs of the folders it covers.
+``<tables>`` is a folder with one Parquet table per landing table.  With
+``--csv`` the study and the detector read plain recording files instead, from
+``<tables>/<folder>/<recording>.csv``.  Each job replaces the outputs of the
+folders it covers.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import os
 from pyspark.sql import SparkSession
 
 from stridewise.plans import detector, ingest, study
+from stridewise.plans.gait import GaitData
 from stridewise.sources import sinks
 
 
@@ -24,15 +27,18 @@ def run_ingest(spark: SparkSession, root: str, out: str) -> None:
     ingest.write_samples(ingest.ingest_recordings(spark, root), out)
 
 
-def run_cohort_study(spark: SparkSession, root: str, out: str) -> None:
+def run_cohort_study(spark: SparkSession, root: str, out: str, csv: bool = False) -> None:
     """Writes one p-value CSV per study folder under ``out``."""
-    sinks.write_pvalue_files(study.cohort_study(spark, root), out)
+    data = GaitData.from_csv(spark, root, "study") if csv else study.study_data(spark, root)
+    sinks.write_pvalue_files(study.pvalues(data), out)
 
 
-def run_detector(spark: SparkSession, root: str, out: str) -> None:
+def run_detector(spark: SparkSession, root: str, out: str, csv: bool = False) -> None:
     """Writes every user folder's report under ``out/reports`` and the verdicts to ``out/verdicts``."""
-    sinks.write_report_files(detector.report_documents(spark, root), os.path.join(out, "reports"))
-    detector.detect_symmetry(spark, root).write.mode("overwrite").parquet(os.path.join(out, "verdicts"))
+    data = GaitData.from_csv(spark, root, "user") if csv else detector.user_data(spark, root)
+    reports, verdicts = detector.reports_and_verdicts(data)
+    sinks.write_report_files(reports, os.path.join(out, "reports"))
+    verdicts.write.mode("overwrite").parquet(os.path.join(out, "verdicts"))
 
 
 JOBS = {"ingest": run_ingest, "study": run_cohort_study, "detector": run_detector}
@@ -43,9 +49,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables")
     parser.add_argument("out")
+    parser.add_argument("--csv", action="store_true", help="read folders of CSV files (study and detector)")
     args = parser.parse_args(argv)
+    if args.csv and args.job == "ingest":
+        parser.error("ingest reads landing tables only")
     spark = SparkSession.builder.appName(f"stridewise-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.tables, args.out)
+    JOBS[args.job](spark, args.tables, args.out, **({"csv": True} if args.csv else {}))
 
 
 if __name__ == "__main__":

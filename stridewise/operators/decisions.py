@@ -39,6 +39,11 @@ def _alpha(mapping: Mapping[str, float]) -> Column:
     return expr
 
 
+def above_verdict_alpha(p_value: str) -> Column:
+    """Whether a row's p-value is above its axis's verdict threshold; null fails."""
+    return F.coalesce(F.col(p_value) > _alpha(VERDICT_ALPHA), F.lit(False))
+
+
 def scope_axes(scopes: DataFrame) -> DataFrame:
     """Every scope row once per axis."""
     return scopes.withColumn("axis", F.explode(F.array(*[F.lit(a) for a in AXES])))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stridewise.operators import filtering, slices
 from stridewise.operators.ranking import running_sums
 from stridewise.operators.samples import AXES
-from stridewise.plans.gait import GaitData, evaluate
+from stridewise.plans.gait import GaitData, evaluate, shared
 from stridewise.plans.study import SIGNIFICANCE, study_data
 
 # Cutoffs tried by the sweep, as fractions of the Nyquist frequency.
@@ -36,15 +36,15 @@ def sweep_tests(spark: SparkSession, root: str, grid=CUTOFF_GRID) -> DataFrame:
 
     The scope is ``(folder, cutoff)``: frame lengths and pairs do not depend
     on the cutoff, so each cutoff is an independent copy of the study that
-    shares the trimmed series and one pass of the filter UDF.
+    shares the trimmed series.  The slices are stored, so the filter runs once.
     """
     data = study_data(spark, root)
     cutoffs = {axis: tuple(grid) for axis in AXES}
     filtered = filtering.lowpass_all(data.prepared, cutoffs, keys=("folder", "recording", "side"))
-    slice_table = slices.slice_stats(filtered, ("folder", "recording", "side", "cutoff"))
+    slice_table = shared(slices.slice_stats(filtered, ("folder", "recording", "side", "cutoff")))
     per_cutoff = F.explode(F.array(*[F.lit(float(c)) for c in grid])).alias("cutoff")
-    series = data.series.select("*", per_cutoff)
-    recordings = data.analysed.select("*", per_cutoff)
+    series = data.lengths.select("*", per_cutoff)
+    recordings = data.with_kind(data.counts).select("*", per_cutoff)
     return evaluate(slice_table, series, recordings, SWEEP_SCOPE).tests
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewise.operators import decisions
 from stridewise.plans.gait import GaitData, decide, detection_table
+from stridewise.session import stored
 
 SCOPE = ["folder"]
 
@@ -59,6 +61,14 @@ def detection(data: GaitData) -> DataFrame:
     return detection_table(_user_decision(data), SCOPE)
 
 
+def reports_and_verdicts(data: GaitData) -> tuple[DataFrame, DataFrame]:
+    """What :func:`report_documents` and :func:`detect_symmetry` return, from one evaluation of ``data``."""
+    decision = _user_decision(data)
+    decision.wide = stored(decision.wide, "findings")
+    reports = decisions.report_text(decisions.report_lines(decision.wide, SCOPE), SCOPE)
+    return reports.select("folder", "report", "n_lines"), detection_table(decision, SCOPE)
+
+
 def detect_symmetry(spark: SparkSession, root: str) -> DataFrame:
     """Verdict, largest p-values, findings and report length per user folder."""
     return detection(user_data(spark, root))
@@ -92,6 +102,4 @@ ALPHA_GRID = (0.1, 0.05, 0.01, 0.001, 0.0001)
 
 def report_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every user folder's report as one text, lines joined by newlines."""
-    from stridewise.operators.decisions import report_text
-
-    return report_text(_user_decision(user_data(spark, root)).lines, SCOPE).select("folder", "report", "n_lines")
+    return decisions.report_text(_user_decision(user_data(spark, root)).lines, SCOPE).select("folder", "report", "n_lines")

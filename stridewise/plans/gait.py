@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.operators import decisions, filtering, pairing, samples, slices, ttest
-from stridewise.session import checkpoint_dir
-from stridewise.sources import catalog, tables
+from stridewise.session import checkpoint_dir, stored
+from stridewise.sources import catalog, landing, tables
 
 REC = ("folder", "recording")
 
@@ -64,6 +64,14 @@ class GaitData:
             data.__dict__["datasets"] = datasets
         return data
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, path: str, kind: str, **options) -> GaitData:
+        """The graph over recording files in ``path/<folder>/*.csv``, all folders being of ``kind``."""
+        lines = stored(landing.read_csv_folder(spark, path), "csv-lines")
+        files = stored(landing.csv_catalog(lines), "csv-files")
+        folders = files.select("folder", F.lit(kind).alias("kind")).distinct()
+        return cls.from_frames(lines, files, folders, **options)
+
     @cached_property
     def accel_rows(self) -> DataFrame:
         return tables.accel_rows(self.spark, self.root)

@@ -202,6 +202,56 @@ def sample_rate_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Acceleration at which the sensor saturates, in m/s².
+SATURATION = 78.4
+
+
+def recording_quality_score(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every current upload from 0 to 1, so that the worst can be recorded again.
+
+    The score is 1 less the mean of five faults: lines that never landed, lines
+    that landed repeatedly, empty cells, saturated cells, and the declared
+    rate's distance from 10 Hz.  An upload without lines scores 0.
+    """
+    cells = [F.col(c) for c in ("x_axis", "y_axis", "z_axis")]
+    empty = sum((F.coalesce(F.isnan(c), F.lit(False)) | c.isNull()).cast("int") for c in cells)
+    saturated = sum(F.coalesce(~F.isnan(c) & (F.abs(c.cast("double")) >= SATURATION), F.lit(False)).cast("int") for c in cells)
+    lines = (
+        tables.accel_rows(spark, root)
+        .where(F.col("line_no").isNotNull())
+        .groupBy("file_id", "line_no")
+        .agg(F.count(F.lit(1)).alias("times"), F.max(empty).alias("empty"), F.max(saturated).alias("saturated"))
+    )
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("line_no").alias("last"),
+        F.count_if(F.col("times") > 1).alias("repeated"),
+        F.sum("empty").alias("empty"),
+        F.sum("saturated").alias("saturated"),
+    )
+    uploads = tables.recording_files(spark, root)
+    rates = uploads.groupBy("file_id").agg(F.max("sample_rate_hz").alias("rate"))
+    rate_error = F.least(F.abs(F.coalesce("rate", F.lit(EXPECTED_RATE_HZ)) - EXPECTED_RATE_HZ) / EXPECTED_RATE_HZ, F.lit(1.0))
+    faults = ["gap_share", "repeat_share", "empty_share", "saturated_share", "rate_error"]
+    return (
+        catalog.latest_per_name(uploads)
+        .join(rates, "file_id")
+        .join(per_file, "file_id", "left")
+        .select(
+            "folder",
+            "file_name",
+            "file_id",
+            F.coalesce("n", F.lit(0)).alias("n_lines"),
+            F.try_divide(F.col("last") - F.col("n"), F.col("last")).alias("gap_share"),
+            (F.col("repeated") / F.col("n")).alias("repeat_share"),
+            (F.col("empty") / (3 * F.col("n"))).alias("empty_share"),
+            (F.col("saturated") / (3 * F.col("n"))).alias("saturated_share"),
+            rate_error.alias("rate_error"),
+        )
+        .withColumn("score", F.coalesce(1 - sum(F.col(f) for f in faults) / len(faults), F.lit(0.0)))
+    )
+
+
 def unlabelled_recordings(spark: SparkSession, root: str) -> DataFrame:
     """Current recordings of study and user folders that cannot be labelled, with the issue."""
     current = catalog.recording_key(tables.recording_files(spark, root))
@@ -338,3 +388,28 @@ issues AS (
 )
 SELECT DISTINCT folder, recording, issue, kind FROM issues
 """
+
+RECORDING_QUALITY_SCORE_SQL = f"""
+WITH cells AS (
+  SELECT file_id, line_no, count(*) OVER (PARTITION BY file_id, line_no) AS times,
+         row_number() OVER (PARTITION BY file_id, line_no) AS copy,
+         [x_axis, y_axis, z_axis] AS v
+  FROM accel_rows
+),
+files AS (
+  SELECT file_id, count(*) AS n, max(line_no) AS last, count(*) FILTER (WHERE times > 1) AS repeated,
+         sum(len(list_filter(v, lambda c: c IS NULL OR isnan(c)))) AS missing,
+         sum(len(list_filter(v, lambda c: NOT isnan(c) AND abs(CAST(c AS DOUBLE)) >= {SATURATION}))) AS clipped
+  FROM cells WHERE copy = 1 GROUP BY file_id
+),
+shares AS (
+  SELECT c.folder, c.file_name, c.file_id, coalesce(n, 0) AS n_lines, (last - n) / last AS gap_share,
+         repeated / n AS repeat_share, missing / (3 * n) AS empty_share, clipped / (3 * n) AS saturated_share,
+         least(abs(coalesce(r.sample_rate_hz, 10) - 10) / 10, 1) AS rate_error
+  FROM ({catalog.CURRENT_UPLOADS_SQL}) c
+  JOIN (SELECT file_id, max(sample_rate_hz) AS sample_rate_hz FROM recording_files GROUP BY file_id) r USING (file_id)
+  LEFT JOIN files USING (file_id)
+)
+SELECT *, coalesce(1 - (gap_share + repeat_share + empty_share + saturated_share + rate_error) / 5, 0) AS score
+FROM shares
+"""

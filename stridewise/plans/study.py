@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.operators import pairing, slices
+from stridewise.operators.decisions import above_verdict_alpha
 from stridewise.operators.samples import AXES, split_axes, trim_head
-from stridewise.plans.gait import GaitData
+from stridewise.plans.gait import GaitData, shared
 
 COHORT_AXES = [(c, a) for c in ("normal", "injury") for a in AXES]
 PVALUE_COLUMNS = [f"{c}_{a}" for c, a in COHORT_AXES]
@@ -117,8 +118,12 @@ def pvalue_table_of(tests: DataFrame, keys=("folder",)) -> DataFrame:
 
 def pvalue_table(spark: SparkSession, root: str) -> DataFrame:
     """Six-column p-value table of every study folder."""
-    tests = study_data(spark, root).evaluation().tests
-    return pvalue_table_of(tests).select("folder", "pair_no", *PVALUE_COLUMNS)
+    return pvalues(study_data(spark, root))
+
+
+def pvalues(data: GaitData) -> DataFrame:
+    """The p-value table of the study folders of ``data``."""
+    return pvalue_table_of(data.evaluation().tests).select("folder", "pair_no", *PVALUE_COLUMNS)
 
 
 def cohort_study(spark: SparkSession, root: str) -> DataFrame:
@@ -155,6 +160,42 @@ def summarize_tests(tests: DataFrame, keys) -> DataFrame:
     )
 
 
+def detector_validation(spark: SparkSession, root: str) -> DataFrame:
+    """How often the detector's verdict is right on pairs whose cohort is known."""
+    return validate_verdicts(study_data(spark, root).evaluation().tests)
+
+
+def validate_verdicts(tests: DataFrame) -> DataFrame:
+    """Judges every labelled pair as the detector judges a person, and counts right and wrong verdicts.
+
+    An injury pair should be called asymmetric and a normal one symmetric.  A
+    pair without a p-value on some axis is inconclusive.  There is a row per
+    folder and one, of level ``all``, over all folders.
+    """
+    labelled = tests.where(F.col("cohort").isin("normal", "injury") & (F.col("status") != "unpaired"))
+    pairs = labelled.groupBy("folder", "cohort", "pair_no").agg(
+        F.bool_and(F.col("p_value").isNotNull()).alias("conclusive"), F.bool_and(above_verdict_alpha("p_value")).alias("symmetric")
+    )
+    injury, symmetric, conclusive = F.col("cohort") == "injury", F.col("symmetric"), F.col("conclusive")
+    outcomes = {
+        "injury_found": conclusive & injury & ~symmetric,
+        "injury_missed": conclusive & injury & symmetric,
+        "normal_passed": conclusive & ~injury & symmetric,
+        "normal_flagged": conclusive & ~injury & ~symmetric,
+        "inconclusive": ~conclusive,
+    }
+    by_folder = shared(pairs.groupBy("folder").agg(*[F.count_if(hit).alias(name) for name, hit in outcomes.items()]))
+    total = by_folder.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in outcomes])
+    both = by_folder.select(F.lit("folder").alias("level"), "folder", *outcomes).unionByName(
+        total.select(F.lit("all").alias("level"), F.lit("").alias("folder"), *outcomes)
+    )
+    return both.select(
+        "*",
+        F.try_divide(F.col("injury_found"), F.col("injury_found") + F.col("injury_missed")).alias("sensitivity"),
+        F.try_divide(F.col("normal_passed"), F.col("normal_passed") + F.col("normal_flagged")).alias("specificity"),
+    )
+
+
 def plot_series(spark: SparkSession, root: str) -> DataFrame:
     """Data of the filtered-signal figures: one per cohort, panels by axis and side."""
     data = GaitData(spark, root, kinds=("study", "user"))

@@ -7,10 +7,11 @@ leaves other folders' files alone.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 PVALUE_COLUMNS = ["normal_X", "normal_Y", "normal_Z", "injury_X", "injury_Y", "injury_Z"]
 
@@ -38,7 +39,16 @@ def write_pvalue_files(table: DataFrame, path: str) -> None:
 
 
 def _folder_dir(root: str, folder: str) -> str:
-    return f"{root.rstrip('/')}/folder={folder}"
+    """A folder's output directory; characters that paths give a meaning are escaped as in partitioned tables."""
+    escaped = re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", folder)
+    return f"{root.rstrip('/')}/folder={escaped}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark would write it to; a local path stays plain."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return re.sub("^file:/+", "/", full)
 
 
 def write_report_files(reports: DataFrame, path: str) -> None:
@@ -49,6 +59,7 @@ def write_report_files(reports: DataFrame, path: str) -> None:
     temporary name and then by rename, so a retried task rewrites the same
     file whole.
     """
+    path = qualified(reports.sparkSession, path)
 
     def write(batches):
         from pyarrow import fs as pafs

@@ -23,6 +23,7 @@ CASES = {
     "duplicate_deliveries": (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
     "late_arrivals": (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     "sample_rate_check": (quality.sample_rate_check, quality.SAMPLE_RATE_CHECK_SQL),
+    "recording_quality_score": (quality.recording_quality_score, quality.RECORDING_QUALITY_SCORE_SQL),
     "unlabelled_recordings": (quality.unlabelled_recordings, quality.UNLABELLED_RECORDINGS_SQL),
 }
 TABLES = ("accel_rows", "recording_files", "datasets", "report_requests")
