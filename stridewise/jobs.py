@@ -1,9 +1,15 @@
 """Batch jobs that read the landing tables and write their results.
 
     python -m stridewise.jobs ingest   <tables> <out>
+    python -m stridewise.jobs update   <tables> <out>
+    python -m stridewise.jobs quality  <tables> <out>
     python -m stridewise.jobs study    <tables> <out>
     python -m stridewise.jobs detector <tables> <out>
 
+``ingest`` writes all samples anew, ``update`` only those of folders that got
+uploads or lines since its last run.  ``quality`` writes the table of current
+uploads and that of lines which the analysis can't use.
+
 ``<tables>`` is a folder with one Parquet table per landing table.  With
 ``--csv`` the study and the detector read plain recording files instead, from
 ``<tables>/<folder>/<recording>.csv``.  Each job replaces the outputs of the
@@ -17,9 +23,10 @@ import os
 
 from pyspark.sql import SparkSession
 
-from stridewise.plans import detector, ingest, study
+from stridewise.plans import detector, ingest, quality, study
 from stridewise.plans.gait import GaitData
-from stridewise.sources import sinks
+from stridewise.sources import sinks, tables
+from stridewise.streaming.incremental import IncrementalIngest
 
 
 def run_ingest(spark: SparkSession, root: str, out: str) -> None:
@@ -27,6 +34,22 @@ def run_ingest(spark: SparkSession, root: str, out: str) -> None:
     ingest.write_samples(ingest.ingest_recordings(spark, root), out)
 
 
+def incremental(spark: SparkSession, out: str) -> IncrementalIngest:
+    """The samples table that ``update`` keeps under ``out``."""
+    return IncrementalIngest(spark, os.path.join(out, "samples"), os.path.join(out, "state"))
+
+
+def run_update(spark: SparkSession, root: str, out: str) -> None:
+    """Brings the samples table under ``out`` up to date with all that has landed."""
+    incremental(spark, out).run(tables.accel_rows(spark, root), tables.recording_files(spark, root), None)
+
+
+def run_quality(spark: SparkSession, root: str, out: str) -> None:
+    """Writes ``out/current_uploads`` and ``out/quarantine``."""
+    quality.upload_upsert(spark, root).write.mode("overwrite").parquet(os.path.join(out, "current_uploads"))
+    quality.write_quarantine(quality.quarantine_rows(spark, root), os.path.join(out, "quarantine"))
+
+
 def run_cohort_study(spark: SparkSession, root: str, out: str, csv: bool = False) -> None:
     """Writes one p-value CSV per study folder under ``out``."""
     data = GaitData.from_csv(spark, root, "study") if csv else study.study_data(spark, root)
@@ -41,7 +64,7 @@ def run_detector(spark: SparkSession, root: str, out: str, csv: bool = False) ->
     verdicts.write.mode("overwrite").parquet(os.path.join(out, "verdicts"))
 
 
-JOBS = {"ingest": run_ingest, "study": run_cohort_study, "detector": run_detector}
+JOBS = {"ingest": run_ingest, "update": run_update, "quality": run_quality, "study": run_cohort_study, "detector": run_detector}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -51,8 +74,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out")
     parser.add_argument("--csv", action="store_true", help="read folders of CSV files (study and detector)")
     args = parser.parse_args(argv)
-    if args.csv and args.job == "ingest":
-        parser.error("ingest reads landing tables only")
+    if args.csv and args.job not in ("study", "detector"):
+        parser.error(f"{args.job} reads landing tables only")
     spark = SparkSession.builder.appName(f"stridewise-{args.job}").getOrCreate()
     JOBS[args.job](spark, args.tables, args.out, **({"csv": True} if args.csv else {}))
 

@@ -97,20 +97,22 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     current = catalog.latest_per_name(tables.recording_files(spark, root)).select(
         "file_id", F.lit(True).alias("is_current")
     )
-    lines = distinct_lines(
-        accel.withColumn("missing", _axes_missing(accel)), "folder", "file_name", "missing"
-    )
     reason = (
         F.when(F.col("known").isNull(), F.lit("unknown_upload"))
         .when(F.col("is_current").isNull(), F.lit("superseded"))
         .when(F.col("missing") == 3, F.lit("no_values"))
         .when(F.col("missing") > 0, F.lit("partial_values"))
     )
-    return (
-        lines.join(files, "file_id", "left")
+    # Usable lines, by far the most, drop out before repeats are grouped.
+    unusable = (
+        accel.withColumn("missing", _axes_missing(accel))
+        .join(files.distinct(), "file_id", "left")
         .join(current, "file_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
+    )
+    return (
+        distinct_lines(unusable, "folder", "file_name", "reason")
         .select("file_id", "line_no", "folder", "file_name", "reason", "copies")
     )
 

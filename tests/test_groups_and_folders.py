@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridewise import jobs
 from stridewise.operators.ranking import running_sums
-from stridewise.plans import analytics, detector, study
+from stridewise.plans import analytics, detector, ingest, quality, study
 from stridewise.plans.gait import GaitData
 from stridewise.sources import sinks
 from tests import gait_fixture as fx
@@ -88,6 +88,21 @@ def test_detector_runs_from_csv_files_to_reports(spark, root, tables, tmp_path):
             assert row.verdict in handle.read()
 
 
+def test_update_and_quality_jobs_keep_their_tables(spark, root, tmp_path):
+    for _ in range(2):
+        jobs.run_update(spark, root, str(tmp_path / "kept"))
+        jobs.run_quality(spark, root, str(tmp_path / "quality"))
+    tables = {
+        "samples": (jobs.incremental(spark, str(tmp_path / "kept")).current(), ingest.ingest_recordings(spark, root)),
+        "uploads": (spark.read.parquet(str(tmp_path / "quality" / "current_uploads")), quality.upload_upsert(spark, root)),
+        "quarantine": (spark.read.parquet(str(tmp_path / "quality" / "quarantine")), quality.quarantine_rows(spark, root)),
+    }
+    for name, (stored, expected) in tables.items():
+        stored = stored.select(expected.columns)
+        assert expected.count() == stored.count() > 0, name
+        assert stored.exceptAll(expected).isEmpty(), name
+
+
 def test_reports_stay_below_the_output_folder(spark, tmp_path):
     reports = spark.createDataFrame([("../../up", "a"), ("50%/x", "b")], "folder string, report string")
     sinks.write_report_files(reports, str(tmp_path / "out"))
