@@ -28,6 +28,8 @@ PRIOR_WEIGHT = 500.0
 WORD_COST = 0.05
 # Standard errors taken off a word's log-odds, so that rare words of a few similar documents weigh little.
 CAUTION = 2.0
+# Chance passages of one typical word that the fit assumes besides those of the clean documents.
+CHANCE_PASSAGES = 30
 PASSAGE = pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("score", pa.float64())])
 
 
@@ -48,17 +50,26 @@ class ToxicityModel:
     def __reduce__(self):
         return ToxicityModel, (self.words, self.decay, self.rate, self.intercept, self.slope)
 
-    def calibrate(self, n: np.ndarray, best: np.ndarray, total: np.ndarray, toxic: np.ndarray) -> None:
+    def calibrate(self, n: np.ndarray, passages: list[np.ndarray], toxic: np.ndarray) -> None:
         """Fits chance scores to the clean documents' best passages, and the score to what exceeds them.
 
-        ``n`` words make a best passage above x with chance 1 - exp(-rate n exp(-decay x)).
+        ``passages`` has the passage scores of each document.  ``n`` words make
+        a best passage above x with chance 1 - exp(-rate n exp(-decay x)).
         """
-        clean = toxic == 0
+        clean, best = toxic == 0, np.array([max(scores, default=0.0) for scores in passages])
         above = best[clean & (best > 0)]
-        self.decay = 1 / above.mean() if len(above) >= 30 else 1.0
+        typical = np.mean(list(self.words.values()))
+        self.decay = (len(above) + CHANCE_PASSAGES) / (above.sum() + CHANCE_PASSAGES * typical)
         self.rate = 1 / np.mean(np.maximum(n[clean], 1) * np.exp(-self.decay * best[clean]))
-        beyond = self.decay * total - np.log(np.maximum(1, self.rate * n))
-        self.intercept, self.slope = fit_logistic(np.log1p(np.maximum(0, beyond)), toxic)
+        evidence = [self.beyond_chance(words, scores).sum() for words, scores in zip(n, passages, strict=True)]
+        self.intercept, self.slope = fit_logistic(np.log1p(evidence), toxic)
+
+    def beyond_chance(self, n: int, scores: np.ndarray) -> np.ndarray:
+        """By how much each passage exceeds what a text of ``n`` words reaches by chance, 0 if it doesn't.
+
+        Passages are judged one by one, as the sum of insignificant ones grows with the text.
+        """
+        return np.maximum(0.0, self.decay * scores - math.log(max(1.0, self.rate * n)))
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-self.intercept - self.slope * math.log1p(evidence)))
@@ -75,9 +86,8 @@ class ToxicityModel:
     def judge(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The text's score from 0 to 1, and the passages that chance doesn't explain."""
         n, found = self.passages(text)
-        chance = math.log(max(1.0, self.rate * n))
-        beyond = max(0.0, self.decay * sum(score for _, _, score in found) - chance)
-        return self.score(beyond), [passage for passage in found if self.decay * passage[2] > chance]
+        beyond = self.beyond_chance(n, np.array([score for _, _, score in found]))
+        return self.score(float(beyond.sum())), [found[k] for k in np.flatnonzero(beyond)]
 
 
 def bare_word(chunk: str) -> str:
@@ -160,26 +170,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
         model = ToxicityModel(word_scores([tuple(row) for row in counts.collect()], size[1], size[0]))
         if not model.words:
             return model
-        highest = texts.select("toxic", _highest(F.col("text"), model).alias("best")).select("toxic", "best.*").toPandas()
+        found = texts.select("toxic", _passage_scores(F.col("text"), model).alias("found")).select("toxic", "found.*").toPandas()
     finally:
         texts.unpersist()
-    model.calibrate(*(highest[c].to_numpy(dtype=float) for c in ("n", "score", "total", "toxic")))
+    model.calibrate(found["n"].to_numpy(dtype=float), [np.asarray(scores, float) for scores in found["scores"]], found["toxic"].to_numpy(dtype=float))
     return model
 
 
-def _highest(text: Column, model: ToxicityModel) -> Column:
-    """Word count of each text, the score of its best passage and that of all."""
+def _passage_scores(text: Column, model: ToxicityModel) -> Column:
+    """Word count of each text, and the scores of its passages."""
 
-    @F.arrow_udf("n int, score double, total double")
-    def highest(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("n int, scores array<double>")
+    def found(texts: pa.Array) -> pa.Array:
         rows = []
         for text in strings(texts):
-            n, found = model.passages(text)
-            scores = [score for _, _, score in found]
-            rows.append({"n": n, "score": max(scores, default=0.0), "total": sum(scores)})
-        return pa.array(rows, pa.struct([("n", pa.int32()), ("score", pa.float64()), ("total", pa.float64())]))
+            n, passages = model.passages(text)
+            rows.append({"n": n, "scores": [score for _, _, score in passages]})
+        return pa.array(rows, pa.struct([("n", pa.int32()), ("scores", pa.list_(pa.float64()))]))
 
-    return highest(text)
+    return found(text)
 
 
 def score_toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -135,3 +135,13 @@ def test_toxic_words_are_learned_from_labels(spark):
 
 def test_maximal_segments_match_definition():
     assert toxicity.maximal_segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4.0), (2, 1, 3.0), (4, 7, 7.0)]
+
+
+def test_insignificant_passages_do_not_add_up_in_long_texts():
+    # Made-up words: "foul" leans strongly towards toxic texts, "odd" barely.
+    model = toxicity.ToxicityModel({"foul": 3.0, "odd": 0.2})
+    plain, foul = "odd a b c d e f g " * 5, "a b foul foul c d"
+    model.calibrate(np.array([40.0] * 40 + [6.0] * 40), [np.full(5, 0.15)] * 40 + [np.array([5.9])] * 40, np.array([0.0] * 40 + [1.0] * 40))
+    assert model.judge(plain * 200)[0] < 0.5 < model.judge(foul)[0]
+    assert model.judge(plain * 200)[1] == []
+    assert [passage[:2] for passage in model.judge(foul)[1]] == [(2, 2)]
