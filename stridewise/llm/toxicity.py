@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewise.llm.ngram_join import near_duplicates
 from stridewise.llm.pieces import PartMemo, balanced, strings
 from stridewise.llm.tables import read_table
+from stridewise.session import stored
 
 # Labelled documents the model is fitted on, at most, of each class.
 SAMPLE_ROWS = 10_000
@@ -119,7 +121,8 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 def word_scores(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Lower bound of the log-odds of words that lean towards toxic documents.
 
-    ``counts`` has each word's number of toxic and clean documents.  The prior
+    ``counts`` has each word's number of toxic and clean documents, copies
+    counted once; ``toxic`` and ``clean`` are those of all words.  The prior
     is the word's share of all documents, weighted as ``PRIOR_WEIGHT`` documents.
     """
     scores = {}
@@ -157,16 +160,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where("text is not null")
     texts = texts.select("text", "toxic").persist()
     try:
-        size = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+        # Words of copies would weigh as often as they were copied, so each group of copies counts once in each class.
+        keyed = texts.withColumn("doc_id", F.xxhash64("text"))
+        groups = near_duplicates(keyed.select("doc_id", "text").dropDuplicates(["doc_id"])).select("doc_id", "component_id")
+        grouped = keyed.join(F.broadcast(stored(groups, "label-groups")), "doc_id")
+        size = {r["toxic"]: r["n"] for r in grouped.groupBy("toxic").agg(F.countDistinct("component_id").alias("n")).collect()}
         if len(size) < 2:
             return ToxicityModel({})
-        texts = texts.withColumn("words", F.transform(F.split(F.lower("text"), r"(?U)\s+"), lambda word: F.btrim(word, F.lit(string.punctuation))))
-        held = texts.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+        words = F.transform(F.split(F.lower("text"), r"(?U)\s+"), lambda word: F.btrim(word, F.lit(string.punctuation)))
+        held = grouped.select("toxic", "component_id", F.explode(F.array_distinct(words)).alias("word")).distinct()
         counts = held.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where("t >= 3")
-        # Copies of a text repeat its words, always after the same word; such a word counts once.
-        after = F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"))).alias("pair")
-        settings = texts.where("toxic = 1").select(after).select("pair.*").distinct().groupBy("word").agg(F.count("*").alias("n")).where("n >= 3")
-        counts = counts.join(settings, "word").select("word", F.least("t", "n"), "c")
         model = ToxicityModel(word_scores([tuple(row) for row in counts.collect()], size[1], size[0]))
         if not model.words:
             return model

@@ -133,6 +133,19 @@ def test_toxic_words_are_learned_from_labels(spark):
     assert all(r.t.score < 0.5 for r in scored if r.doc_id > 800)
 
 
+def test_toxic_words_in_set_phrases_count_and_copies_do_not(spark):
+    # Invented texts; "zork" stands for an insult that always follows the same words, "plum" for a word of one copied text.
+    def text(i: int, end: str) -> str:
+        return " ".join(f"w{(i * 7 + k * k * (i % 11 + 1)) % 997}" for k in range(40)) + end
+
+    rows = [(i, text(i, " you utter zork" if i % 2 else ""), i % 2) for i in range(600)]
+    rows += [(1000 + i, text(5000, f" a plum {i}"), 1) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert model.words["zork"] > 1 and "plum" not in model.words
+    assert model.judge(text(7001, " you utter zork"))[0] >= 0.5 > model.judge(text(7001, " a plum"))[0]
+
+
 def test_maximal_segments_match_definition():
     assert toxicity.maximal_segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4.0), (2, 1, 3.0), (4, 7, 7.0)]
 
