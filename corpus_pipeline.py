@@ -30,9 +30,12 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near-duplicates."""
-    copies = near_duplicates(docs.select("doc_id", "text")).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row from each group of near-duplicates: that of the smallest id, or any if none has one."""
+    # Ids can be missing or repeated, so each row gets a number that the stored table keeps.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row").alias("doc_id")
+    copies = near_duplicates(rows.select(key, "text")).where("component_id < doc_id").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stridewise.llm import byte_bpe, context_tree, line_dedup, ngram_join, packing, sharding, token_counts, toxicity
 from stridewise.llm.tables import tokenizer_file
 
@@ -102,6 +103,13 @@ def test_near_duplicates_link_by_jaccard(documents):
     assert found[10][1] == 10 and found[11][1] == 11
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    # Made-up texts: copies with repeated and missing ids, and another text that shares its id with a copy.
+    rows = [(3, LONG), (3, LONG), (None, LONG), (5, LONG + " more"), (5, "another text of its own"), (None, "twice without id"), (None, "twice without id"), (7, None), (None, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[4:6], *rows[7:]])
+
+
 def test_base_score_and_counts_of_language_model(documents):
     rows = context_tree.score_texts(documents.withColumn("trains", F.col("doc_id") < 9)).collect()
     counts: Counter = Counter()
