@@ -70,7 +70,10 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
 
     sizes = points.groupBy("space").agg(F.least(F.lit(MOST_PIVOTS), F.ceil(F.count("*") / CELL_ROWS)).alias("pivots"))
     slot = F.pmod(F.xxhash64("id"), "pivots").alias("slot")
-    chosen = points.join(sizes, "space").groupBy("space", slot).agg(F.min_by("vector", "id").alias("vector")).orderBy("space", "slot").collect()
+    # Labels that fit one cell need no pivot, however many such labels there are.
+    sized = points.join(sizes, "space").withColumn("divided", F.col("pivots") > 1)
+    divided = sized.where("divided")
+    chosen = divided.groupBy("space", slot).agg(F.min_by("vector", "id").alias("vector")).orderBy("space", "slot").collect()
     pivots: dict[int, list[bytes]] = {}
     for row in chosen:
         pivots.setdefault(row.space, []).append(bytes(row.vector))
@@ -84,8 +87,10 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
             cell[at], angle[at] = apart.argmin(axis=1), apart.min(axis=1)
         return pa.StructArray.from_arrays([pa.array(cell), pa.array(angle)], ["cell", "angle"])
 
-    homes = stored(points.select("*", home("space", "vector").alias("home")).select("id", "copies", "space", "vector", "home.*"), "homes")
-    radius = {(r.space, r.cell): r.radius for r in homes.groupBy("space", "cell").agg(F.max("angle").alias("radius")).collect()}
+    columns = ["id", "copies", "space", "vector", "divided"]
+    whole = sized.where("not divided").select(*columns, F.lit(0).alias("cell"), F.lit(0.0).alias("angle"))
+    homes = stored(divided.select(*columns, home("space", "vector").alias("home")).select(*columns, "home.*").union(whole), "homes")
+    radius = {(r.space, r.cell): r.radius for r in homes.where("divided").groupBy("space", "cell").agg(F.max("angle").alias("radius")).collect()}
 
     @F.arrow_udf("array<int>")
     def neighbours(spaces: pa.Array, vectors: pa.Array, cells: pa.Array, own: pa.Array) -> pa.Array:
@@ -99,7 +104,7 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
         return pa.array(found, pa.list_(pa.int32()))
 
     # A pair from two cells meets in the one of lower number.
-    guests = homes.select("id", "copies", "space", "vector", F.explode(neighbours("space", "vector", "cell", "angle")).alias("cell"), F.lit(True).alias("guest"))
+    guests = homes.where("divided").select("id", "copies", "space", "vector", F.explode(neighbours("space", "vector", "cell", "angle")).alias("cell"), F.lit(True).alias("guest"))
     placed = homes.select("id", "copies", "space", "vector", "cell", F.lit(False).alias("guest")).union(guests)
     blocks = placed.groupBy("space", "cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).cast("int").alias("blocks"))
     placed = (

@@ -1,8 +1,10 @@
 """The vector operators against all pairs of a small table."""
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from stridewise.llm import range_join
 from stridewise.llm.nearest import nearest
 from stridewise.llm.range_join import near_vectors
 
@@ -33,6 +35,21 @@ def test_range_join_equals_all_pairs(spark):
     assert [found[i].component_id for i in range(404)] == [*component, 400, 401, 402, 403]
 
 
+def test_only_divided_labels_send_pivots(spark, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
+    monkeypatch.setattr(range_join, "CELL_ROWS", 40)
+    draw = np.random.default_rng(2)
+    centers = draw.standard_normal((100, 8))
+    # Label 0 has 100 close pairs and is divided; each other label has one pair.
+    rows = [(i, (centers[i % 100] + 0.01 * draw.standard_normal(8)).tolist(), 0 if i < 200 else 1 + i % 100) for i in range(400)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    pivots = [value for value in sent if isinstance(value, dict)]
+    assert [[len(vectors) for vectors in value.values()] for value in pivots] == [[5]]
+    assert all(r.n_links >= 1 for r in found) and len(found) == 400
+    assert all(r.n_links == 1 and r.component_id == 200 + r.vec_id % 100 for r in found if r.vec_id >= 200)
+
+
 def test_nearest_neighbours_reach_high_recall(spark):
     rows, embeddings = table(spark)
     vectors = np.array([v for _, v, _ in rows[:400]])
