@@ -26,7 +26,7 @@ from stridewise.llm.tables import read_table
 
 WINDOW = 20
 ANCHOR_WORDS = 8
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 FILTER_LOG_BITS = 27
 # An anchor with more windows than this has them dealt singly; it's known from one in so many documents.
 MOST_ON_ANCHOR, SAMPLED = 20_000, 64
@@ -253,7 +253,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     their words and don't count.  Equal rows count as one document and stay
     equal; different texts with the same ``doc_id`` have a fixed order.
 
-    Tasks hold a block of about 8 MB of text, or a single longer one.
+    Tasks hold a block of about 2 MB of text, or a single longer one.
     """
     spans = repeated_spans(documents).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
     spans = spans.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_spans")

@@ -36,7 +36,7 @@ def texts():
     return list(enumerate(made))
 
 
-@pytest.mark.parametrize("block, on_anchor", [(8 << 20, 20_000), (2_000, 64)])
+@pytest.mark.parametrize("block, on_anchor", [(2 << 20, 20_000), (2_000, 64)])
 def test_words_removed_equal_a_direct_search(spark, monkeypatch, block, on_anchor):
     monkeypatch.setattr(passages, "BLOCK_BYTES", block)
     monkeypatch.setattr(passages, "MOST_ON_ANCHOR", on_anchor)
