@@ -8,38 +8,49 @@ their block, exchanged, and permuted again within their shard.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridewise.llm.tables import read_table
 
-# The generator's counts must stay under this many rows in one draw.
-MOST_PER_DRAW = 900_000_000
+# NumPy draws from smaller populations only.
+NUMPY_POPULATION = 900_000_000
 BROADCAST_BYTES = 64 << 20
 
 
-def _dealt(rows: int, shards: int) -> np.ndarray:
-    """Rows per shard after ``rows`` rows were dealt in turn."""
-    return rows // shards + (np.arange(shards) < rows % shards)
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` rows are among the ``good`` ones of a population of any size.
+
+    Large populations are drawn from the same distribution by the ratios of
+    its neighbouring probabilities, 12 standard deviations to each side.
+    """
+    if good + bad < NUMPY_POPULATION:
+        return int(draw.hypergeometric(good, bad, taken))
+    share = good / (good + bad)
+    reach = 12 * (math.sqrt(taken * share * (1 - share)) + 1)
+    low, high = max(0, taken - bad, math.floor(taken * share - reach)), min(taken, good, math.ceil(taken * share + reach))
+    k = np.arange(low, high, dtype=np.float64)
+    ratios = np.log(good - k) + np.log(taken - k) - np.log(k + 1) - np.log(bad - taken + k + 1)
+    weights = np.concatenate([[0.0], np.cumsum(ratios)])
+    chances = np.cumsum(np.exp(weights - weights.max()))
+    return low + int(np.searchsorted(chances, draw.random() * chances[-1], "right"))
 
 
 def communication_matrix(block_rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each block sends to each shard; shard totals are at most one apart."""
-    draw, matrix, begun, done = np.random.default_rng(seed), [], 0, 0
-    left = np.zeros(shards, dtype=np.int64)
-    for k, rows in enumerate(block_rows):
-        if not left.sum():
-            begun, ahead = done, 0
-            for size in block_rows[k:]:
-                if ahead and ahead + size > MOST_PER_DRAW:
-                    break
-                ahead += size
-            left = _dealt(begun + ahead, shards) - _dealt(begun, shards)
-        sent = draw.multivariate_hypergeometric(left, rows, method="marginals")
-        left, done = left - sent, done + rows
-        matrix.append(sent)
-    return np.array(matrix, dtype=np.int64).reshape(len(block_rows), shards)
+    draw, total = np.random.default_rng(seed), sum(block_rows)
+    left = [total // shards + (shard < total % shards) for shard in range(shards)]
+    matrix = np.zeros((len(block_rows), shards), dtype=np.int64)
+    for block, rows in enumerate(block_rows):
+        others = total
+        for shard, room in enumerate(left):
+            others -= room
+            matrix[block, shard] = sent = hypergeometric(draw, room, others, rows) if rows else 0
+            left[shard], rows, total = room - sent, rows - sent, total - sent
+    return matrix
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: int = 65_536, least_blocks: int = 512) -> DataFrame:
@@ -77,10 +88,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     # Bins split a shard's second permutation over tasks; each starts where the bins before it end.
     before = Window.partitionBy("shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = sent.groupBy("shard", "bin").count().select("shard", "bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    if total // block_rows * 24 <= BROADCAST_BYTES:
+        starts = F.broadcast(starts)
     within = F.row_number().over(Window.partitionBy("shard", "bin").orderBy("second", "first"))
     return (
         sent.withColumn("within", within)
-        .join(F.broadcast(starts), ["shard", "bin"])
+        .join(starts, ["shard", "bin"])
         .select("row.*", "shard", (F.col("start") + F.col("within") - 1).alias("slot"))
     )
 

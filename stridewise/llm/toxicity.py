@@ -100,40 +100,40 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All disjoint maximal-scoring segments, as start, length and score, in linear time.
 
     Runs of scores that aren't positive only count through their sum, so the
-    scan steps from one positive score to the next.
+    scan steps from one positive score to the next.  Each segment knows the
+    last one before it with a smaller total ahead, so no search passes the
+    same segments twice.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    segments: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    segments: list[tuple[int, int, float, float, int]] = []  # start, end, total before, total after, last segment with less before
     for at in np.flatnonzero(scores > 0).tolist():
         start, end, left, right = at, at + 1, total[at], total[at + 1]
-        while segments:
-            k = len(segments) - 1
+        k = len(segments) - 1
+        while True:
             while k >= 0 and segments[k][2] >= left:
-                k -= 1
+                k = segments[k][4]
             if k < 0 or segments[k][3] >= right:
                 break
-            start, left = segments[k][0], segments[k][2]
+            start, _, left, _, before = segments[k]
             del segments[k:]
-        segments.append((start, end, left, right))
-    return [(start, end - start, float(right - left)) for start, end, left, right in segments]
+            k = before
+        segments.append((start, end, left, right, k))
+    return [(start, end - start, float(right - left)) for start, end, left, right, _ in segments]
 
 
-def word_scores(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
-    """Lower bound of the log-odds of words that lean towards toxic documents.
+def word_scores(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """``word`` and ``score``, a lower bound of the log-odds, of words that lean towards toxic documents.
 
-    ``counts`` has each word's number of toxic and clean documents, copies
-    counted once; ``toxic`` and ``clean`` are those of all words.  The prior
-    is the word's share of all documents, weighted as ``PRIOR_WEIGHT`` documents.
+    ``counts`` has each word's number of toxic and clean documents, ``t`` and
+    ``c``, copies counted once; ``toxic`` and ``clean`` are those of all words.
+    The prior is the word's share of all documents, weighted as
+    ``PRIOR_WEIGHT`` documents.
     """
-    scores = {}
-    for word, in_toxic, in_clean in counts:
-        prior = PRIOR_WEIGHT * (in_toxic + in_clean + 1) / (toxic + clean + 2)
-        a, b = in_toxic + prior, in_clean + prior
-        odds = math.log(a / max(1.0, toxic + PRIOR_WEIGHT - a)) - math.log(b / max(1.0, clean + PRIOR_WEIGHT - b))
-        odds -= CAUTION * math.sqrt(1 / a + 1 / b)
-        if odds > WORD_COST:
-            scores[word] = odds
-    return scores
+    prior = (F.col("t") + F.col("c") + 1) * (PRIOR_WEIGHT / (toxic + clean + 2))
+    held = counts.select("word", (F.col("t") + prior).alias("a"), (F.col("c") + prior).alias("b"))
+    rest = [F.greatest(F.lit(1.0), F.lit(n + PRIOR_WEIGHT) - F.col(k)) for n, k in ((toxic, "a"), (clean, "b"))]
+    odds = F.log(F.col("a") / rest[0]) - F.log(F.col("b") / rest[1]) - CAUTION * F.sqrt(1 / F.col("a") + 1 / F.col("b"))
+    return held.select("word", odds.alias("score")).where(F.col("score") > WORD_COST)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -169,8 +169,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
             return ToxicityModel({})
         words = F.transform(F.split(F.lower("text"), r"(?U)\s+"), lambda word: F.btrim(word, F.lit(string.punctuation)))
         held = grouped.select("toxic", "component_id", F.explode(F.array_distinct(words)).alias("word")).distinct()
-        counts = held.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where("t >= 3")
-        model = ToxicityModel(word_scores([tuple(row) for row in counts.collect()], size[1], size[0]))
+        counts = held.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+        model = ToxicityModel({row.word: row.score for row in word_scores(counts, size[1], size[0]).collect()})
         if not model.words:
             return model
         found = texts.select("toxic", _passage_scores(F.col("text"), model).alias("found")).select("toxic", "found.*").toPandas()

@@ -88,6 +88,18 @@ def test_shards_are_even_and_repeatable(documents):
     assert sharding.shuffle_into_shards(many.limit(0), 7).count() == 0
 
 
+@pytest.mark.parametrize("population", [900_000_000, 10])
+def test_rows_are_dealt_as_a_uniform_permutation_deals_them(monkeypatch, population):
+    monkeypatch.setattr(sharding, "NUMPY_POPULATION", population)
+    dealt = np.array([sharding.communication_matrix([100, 50, 0, 250, 3], 3, seed) for seed in range(3000)])
+    assert (dealt.sum(axis=1) == [135, 134, 134]).all() and (dealt.sum(axis=2) == [100, 50, 0, 250, 3]).all()
+    for block, rows in enumerate([100, 50, 0, 250, 3]):
+        for shard, room in enumerate([135, 134, 134]):
+            own, share = dealt[:, block, shard], room / 403
+            assert own.mean() == pytest.approx(rows * share, abs=0.35)
+            assert own.var() == pytest.approx(rows * share * (1 - share) * (403 - rows) / 402, rel=0.15)
+
+
 def test_repeated_lines_stay_in_the_last_document(documents):
     kept = {r.doc_id: r for r in line_dedup.drop_repeated_lines(documents).collect()}
     assert [kept[i].text for i in (10, 11, 12)] == ["one", "two", f"three\n{NOTICE}\n{NOTICE}"]
@@ -158,6 +170,27 @@ def test_maximal_segments_match_definition():
     assert toxicity.maximal_segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4.0), (2, 1, 3.0), (4, 7, 7.0)]
 
 
+def test_maximal_segments_equal_a_search_for_the_best_ones():
+    def best_first(scores: np.ndarray, start: int = 0) -> list[tuple[int, int]]:
+        total = np.concatenate([[0.0], np.cumsum(scores)])
+        gains = [(total[j] - total[i], -i, i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        if not gains or max(gains)[0] <= 0:
+            return []
+        _, _, i, j = max(gains)
+        return [*best_first(scores[:i], start), (start + i, j - i), *best_first(scores[j:], start + j)]
+
+    draw = np.random.default_rng(8)
+    for _ in range(200):
+        scores = draw.normal(-0.1, 1, draw.integers(0, 25))
+        assert [segment[:2] for segment in toxicity.maximal_segments(scores)] == best_first(scores)
+
+
+def test_a_rare_toxic_word_keeps_its_score(spark):
+    rows = [("zork", 2, 0), ("plum", 2, 600), ("pear", 0, 3)]
+    found = {r.word: r.score for r in toxicity.word_scores(spark.createDataFrame(rows, "word string, t long, c long"), 30, 10_000).collect()}
+    assert list(found) == ["zork"] and found["zork"] == pytest.approx(0.31, abs=0.01)
+
+
 def test_insignificant_passages_do_not_add_up_in_long_texts():
     # Made-up words: "foul" leans strongly towards toxic texts, "odd" barely.
     model = toxicity.ToxicityModel({"foul": 3.0, "odd": 0.2})
