@@ -90,10 +90,8 @@ def encode_words(text: Column, definition: str, closing_id: int = 0) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition)
         for batch in batches:
-            found: list[bytes] = []
             for part in balanced(batch):
-                found += [ids + closing for ids in encoder.encode(strings(part))]
-            yield pa.array(found, pa.binary())
+                yield pa.array([ids + closing for ids in encoder.encode(strings(part))], pa.binary())
 
     return ids(text)
 

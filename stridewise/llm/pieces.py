@@ -7,6 +7,8 @@ tokenizer see every distinct piece once and put the results together again.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
@@ -44,6 +46,18 @@ def is_latin(text: str) -> bool:
     return True
 
 
+def release_memory() -> None:
+    """Gives the system back what earlier tasks of this Python process have left.
+
+    Their encoders and memos refer to each other, so only a collection frees
+    them, and the allocators keep freed memory unless they are asked for it.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 class PieceMemo(dict):
     """What ``encode`` returns for text pieces, forgotten when there are too many.
 
@@ -86,6 +100,7 @@ class PartMemo(dict):
             if PartMemo.current is not None:
                 PartMemo.current.clear()
             PartMemo.current = self
+            release_memory()
         if len(self) > self.most:
             self.clear()
         return self
