@@ -21,10 +21,11 @@ from __future__ import annotations
 import argparse
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stridewise.plans import detector, ingest, quality, study
 from stridewise.plans.gait import GaitData
+from stridewise.session import stored
 from stridewise.sources import sinks, tables
 from stridewise.streaming.incremental import IncrementalIngest
 
@@ -50,18 +51,21 @@ def run_quality(spark: SparkSession, root: str, out: str) -> None:
     quality.write_quarantine(quality.quarantine_rows(spark, root), os.path.join(out, "quarantine"))
 
 
-def run_cohort_study(spark: SparkSession, root: str, out: str, csv: bool = False) -> None:
-    """Writes one p-value CSV per study folder under ``out``."""
+def run_cohort_study(spark: SparkSession, root: str, out: str, csv: bool = False) -> DataFrame:
+    """Writes one p-value CSV per study folder under ``out``, and returns the p-value table."""
     data = GaitData.from_csv(spark, root, "study") if csv else study.study_data(spark, root)
-    sinks.write_pvalue_files(study.pvalues(data), out)
+    table = stored(study.pvalues(data), "p-values")
+    sinks.write_pvalue_files(table, out, data.folders("study"))
+    return table
 
 
-def run_detector(spark: SparkSession, root: str, out: str, csv: bool = False) -> None:
-    """Writes every user folder's report under ``out/reports`` and the verdicts to ``out/verdicts``."""
+def run_detector(spark: SparkSession, root: str, out: str, csv: bool = False) -> DataFrame:
+    """Writes every user folder's report under ``out/reports`` and the verdicts to ``out/verdicts``, which it returns."""
     data = GaitData.from_csv(spark, root, "user") if csv else detector.user_data(spark, root)
     reports, verdicts = detector.reports_and_verdicts(data)
     sinks.write_report_files(reports, os.path.join(out, "reports"))
     verdicts.write.mode("overwrite").parquet(os.path.join(out, "verdicts"))
+    return spark.read.parquet(os.path.join(out, "verdicts"))
 
 
 JOBS = {"ingest": run_ingest, "update": run_update, "quality": run_quality, "study": run_cohort_study, "detector": run_detector}

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from stridewise.operators.ranking import running_sums
 from stridewise.sources.catalog import COHORTS
 
+# Recordings of one side that a task may sort.
+RANKED_IN_ONE_TASK = 1_000_000
+
 
 def cohorts_of(recordings: DataFrame) -> DataFrame:
     """One row per recording and cohort label its key contains (none, one or both)."""
@@ -39,7 +42,7 @@ def candidates(recordings: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def pair_by_position(cands: DataFrame, scope: Sequence[str]) -> DataFrame:
     """``pair_no`` i joins the i-th left with the i-th right key of a scope and cohort."""
-    ranked = running_sums(cands, [*scope, "cohort", "side"], "recording", {"pair_no": F.lit(1)})
+    ranked = running_sums(cands, [*scope, "cohort", "side"], "recording", {"pair_no": F.lit(1)}, RANKED_IN_ONE_TASK)
     return _join_sides(ranked.withColumn("pair_no", F.col("pair_no").cast("int")), scope, "pair_no")
 
 

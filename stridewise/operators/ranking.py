@@ -1,8 +1,9 @@
 """Running sums over ordered groups of any size.
 
-A window over a whole group sorts it in one task.  Here the rows are split
-into ranges of the order first; each range is summed by itself and then lifted
-by the totals of the ranges before it.
+A window over a whole group sorts it in one task, which suits groups up to
+some size.  The rows of larger ones are split into ranges of the order first;
+each range is summed by itself and then lifted by the totals of the ranges
+before it.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 
 from stridewise.session import stored
 
-
-def running_sums(rows: DataFrame, group: Sequence[str], order: str, sums: Mapping[str, Column]) -> DataFrame:
+def running_sums(rows: DataFrame, group: Sequence[str], order: str, sums: Mapping[str, Column], in_one_task: int = 0) -> DataFrame:
     """``rows`` with each of ``sums`` added up from the group's first row to this one.
 
     ``order`` is unique within a group, and neither it nor ``group`` is null.
-    The ranges are stored, as a repeated run could draw their limits elsewhere.
+    Groups are left whole if none has more than ``in_one_task`` rows; ``rows``
+    is then read twice.  Ranges are stored, as a repeated run could draw their
+    limits elsewhere.
     """
+    if in_one_task and (rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0) <= in_one_task:
+        upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.select("*", *[F.sum(value).over(upto).alias(name) for name, value in sums.items()])
     ranged = rows.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id())
     ranged = stored(ranged, "ranges")
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.operators import decisions, filtering, pairing, samples, slices, ttest
-from stridewise.session import checkpoint_dir, stored
-from stridewise.sources import catalog, landing, tables
+from stridewise.session import checkpoint_dir
+from stridewise.sources import catalog, csv_folders, tables
 
 REC = ("folder", "recording")
 
@@ -66,11 +66,12 @@ class GaitData:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, path: str, kind: str, **options) -> GaitData:
-        """The graph over recording files in ``path/<folder>/*.csv``, all folders being of ``kind``."""
-        lines = stored(landing.read_csv_folder(spark, path), "csv-lines")
-        files = stored(landing.csv_catalog(lines), "csv-files")
-        folders = files.select("folder", F.lit(kind).alias("kind")).distinct()
-        return cls.from_frames(lines, files, folders, **options)
+        """The graph over recording files in ``path/<folder>/``, all folders being of ``kind``.
+
+        Files of a folder with the same recording key form one recording, in
+        the order of their names.
+        """
+        return cls.from_frames(*csv_folders.csv_tables(spark, path, kind), **options)
 
     @cached_property
     def accel_rows(self) -> DataFrame:
@@ -203,12 +204,13 @@ def series_lengths(prepared: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass
 class Evaluation:
-    """Scope-level results: frame lengths, analysed slices, pairs and tests."""
+    """Scope-level results: frame lengths, analysed slices, their means per series, pairs and tests."""
 
     scope: list[str]
     frame: DataFrame
     sliced: DataFrame
     tested: DataFrame
+    summary: DataFrame
     pairs: DataFrame
     tests: DataFrame
 
@@ -246,7 +248,7 @@ def evaluate(
     else:
         raise ValueError(f"pairing_by must be 'position' or 'trial', got {pairing_by!r}")
     tests = ttest.pair_ttest(pairs, summary, scope, by)
-    return Evaluation(scope, frame, sliced, tested, pairs, tests)
+    return Evaluation(scope, frame, sliced, tested, summary, pairs, tests)
 
 
 @dataclass

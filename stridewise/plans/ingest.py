@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewise.operators import resampling
 from stridewise.operators import samples as ops
 from stridewise.plans.gait import GaitData
 from stridewise.sources import catalog, landing, tables
@@ -36,6 +37,16 @@ def ingest_recordings(spark: SparkSession, root: str) -> DataFrame:
     return GaitData(spark, root).samples.select(*ops.SAMPLE_COLUMNS)
 
 
+def resample_to_10hz(spark: SparkSession, root: str) -> DataFrame:
+    """Every current upload at 10 samples per second, whatever rate it was recorded at."""
+    files = tables.recording_files(spark, root)
+    rates = files.select("file_id", F.coalesce("sample_rate_hz", F.lit(10.0)).alias("rate"))
+    uploads = catalog.latest_per_name(files).select("file_id", "folder", "file_name")
+    lines = landing.read_recordings(tables.accel_rows(spark, root)).select("file_id", "line_no", "x", "y", "z")
+    lines = lines.join(uploads.join(rates, "file_id").select("file_id", "rate"), "file_id").dropDuplicates(["file_id", "line_no"])
+    return resampling.resample(lines, F.col("rate")).join(uploads, "file_id").select("file_id", "folder", "file_name", "tick", "x", "y", "z")
+
+
 def write_samples(samples_df: DataFrame, path: str) -> None:
     """Writes a samples table partitioned by folder, replacing an earlier output.
 

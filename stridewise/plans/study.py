@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridewise.operators import pairing, slices
+from stridewise.operators import pace, pairing, samples, slices
 from stridewise.operators.decisions import above_verdict_alpha
 from stridewise.operators.samples import AXES, split_axes, trim_head
+from stridewise.operators.ttest import t_pvalue
 from stridewise.plans.gait import GaitData, shared
 
 COHORT_AXES = [(c, a) for c in ("normal", "injury") for a in AXES]
@@ -89,6 +90,22 @@ def pair_recordings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def pair_pace(spark: SparkSession, root: str) -> DataFrame:
+    """The walking pace of each pair's left and right recordings, and how far the two are apart."""
+    data = GaitData(spark, root)
+    # One checkpoint, so that the samples are shuffled once for both.
+    paces = pace.pace(data.prepared.where("axis = 'X'")).withColumn("row_kind", F.lit("pace"))
+    both = shared(paces.unionByName(samples.recording_counts(data.samples).withColumn("row_kind", F.lit("recording")), allowMissingColumns=True))
+    candidates = pairing.candidates(data.with_kind(both.where("row_kind = 'recording'")), ["folder"])
+    pairs = pairing.pair_by_position(candidates, ["folder"]).where("status = 'paired'")
+    for side in ("left", "right"):
+        own = both.where("row_kind = 'pace'").select("folder", F.col("recording").alias(f"{side}_recording"), F.col("pace").alias(f"{side}_pace"))
+        pairs = pairs.join(own, ["folder", f"{side}_recording"], "left")
+    left, right = F.col("left_pace"), F.col("right_pace")
+    ratio = F.when(left.isNotNull() & right.isNotNull(), F.greatest(left, right) / F.least(left, right))
+    return pairs.select("folder", "cohort", "pair_no", "left_recording", "right_recording", "left_pace", "right_pace", ratio.alias("pace_ratio"))
+
+
 def pair_ttest(spark: SparkSession, root: str) -> DataFrame:
     """The t-test of every pair and axis, in study and user folders."""
     return GaitData(spark, root).evaluation().tests.select(*TEST_COLUMNS)
@@ -131,6 +148,38 @@ def cohort_study(spark: SparkSession, root: str) -> DataFrame:
     return pvalue_table(spark, root)
 
 
+def cohort_contrast(spark: SparkSession, root: str) -> DataFrame:
+    """Whether injured people walk less evenly than others, per study folder and axis."""
+    ev = study_data(spark, root).evaluation()
+    return contrast(ev.tests, ev.summary)
+
+
+def contrast(tests: DataFrame, summary: DataFrame) -> DataFrame:
+    """A t-test of the normal pairs' imbalances against those of the injury pairs, per folder and axis.
+
+    A pair's imbalance is the difference of its feet's mean slice variances
+    relative to their sum, so it depends neither on which foot moves more nor
+    on how strongly the person walks.  A negative ``t_stat`` means that injury
+    pairs are less even.
+    """
+    pairs = tests.where((F.col("status") == "ok") & F.col("cohort").isin("normal", "injury"))
+    for side in ("left", "right"):
+        pairs = pairs.join(summary.select("folder", F.col("recording").alias(f"{side}_recording"), "axis", F.col("mean").alias(side)), ["folder", f"{side}_recording", "axis"])
+    uneven = pairs.withColumn("imbalance", F.abs(F.col("left") - F.col("right")) / (F.col("left") + F.col("right")))
+    own = {cohort: F.when(F.col("cohort") == cohort, F.col("imbalance")) for cohort in ("normal", "injury")}
+    groups = uneven.groupBy("folder", "axis").agg(
+        *[F.count(value).alias(f"n_{cohort}") for cohort, value in own.items()],
+        *[F.avg(value).alias(f"mean_{cohort}") for cohort, value in own.items()],
+        *[F.coalesce(F.var_samp(value), F.lit(0.0)).alias(f"var_{cohort}") for cohort, value in own.items()],
+    )
+    n, m, df = F.col("n_normal"), F.col("n_injury"), F.col("df")
+    pooled = F.when((n > 0) & (m > 0) & (df > 0), ((n - 1) * F.col("var_normal") + (m - 1) * F.col("var_injury")) / df)
+    t_stat = F.when(pooled > 0, (F.col("mean_normal") - F.col("mean_injury")) / F.sqrt(pooled * (1 / n + 1 / m)))
+    tested = groups.withColumn("df", n + m - 2).withColumn("t_stat", t_stat)
+    p_value = F.when(F.col("t_stat").isNotNull(), t_pvalue(F.col("t_stat"), df.cast("double")))
+    return tested.select("folder", "axis", "n_normal", "n_injury", "mean_normal", "mean_injury", "t_stat", "df", p_value.alias("p_value"))
+
+
 def with_row_counts(table: DataFrame) -> DataFrame:
     counts = table.groupBy("folder").agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
     return table.join(counts, "folder")

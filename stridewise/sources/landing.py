@@ -1,4 +1,4 @@
-"""Typed reads of landed recording lines, from the landing table or raw CSV.
+"""Typed reads of landed recording lines.
 
 Every recording is a headerless CSV file of four fields: a wall-clock text
 that is never parsed and three accelerations.  The schema is fixed and
@@ -8,20 +8,8 @@ and a header line becomes a row whose three axes are null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The four positional fields of a recording file.
-CSV_SCHEMA = T.StructType(
-    [
-        T.StructField("time", T.StringType()),
-        T.StructField("x_axis", T.FloatType()),
-        T.StructField("y_axis", T.FloatType()),
-        T.StructField("z_axis", T.FloatType()),
-    ]
-)
-
 
 def as_double(cell: Column) -> Column:
     """A float cell widened to double, with ``NaN`` turned into null."""
@@ -43,51 +31,3 @@ def read_recordings(accel_rows: DataFrame) -> DataFrame:
         as_double(F.col("y_axis")).alias("y"),
         as_double(F.col("z_axis")).alias("z"),
     )
-
-
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Raw recording CSV files under ``path`` as landing rows.
-
-    ``folder`` is the name of a file's parent directory and ``line_no`` its
-    1-based line position.  CSV carries no row index, so line order is
-    recovered from where each split starts in its file and the order rows
-    leave the scan; both are captured directly on the scan, before any
-    shuffle.  Blank lines are skipped by the reader and do not count.
-    """
-    raw = (
-        spark.read.schema(CSV_SCHEMA)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
-    )
-    parent = F.element_at(F.split(F.col("_path"), "/"), -2)
-    in_file = Window.partitionBy("_path").orderBy("_block", "_seq")
-    return raw.select(
-        F.xxhash64("_path").alias("file_id"),
-        F.url_decode(parent).alias("folder"),
-        F.url_decode(F.col("_name")).alias("file_name"),
-        F.row_number().over(in_file).cast("bigint").alias("line_no"),
-        "time",
-        "x_axis",
-        "y_axis",
-        "z_axis",
-        F.current_timestamp().alias("received_at"),
-    )
-
-
-def csv_catalog(landing: DataFrame) -> DataFrame:
-    """An upload catalog for CSV folders read by :func:`read_csv_folder`: one upload per file."""
-    return landing.groupBy("file_id", "folder", "file_name").agg(
-        F.min("received_at").alias("uploaded_at"),
-        F.lit("csv").alias("app_version"),
-        F.lit(None).cast("string").alias("device_model"),
-        F.lit(10.0).alias("sample_rate_hz"),
-    )
