@@ -83,7 +83,7 @@ def upload_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _axes_missing(accel_rows: DataFrame) -> F.Column:
+def axes_missing(accel_rows: DataFrame) -> F.Column:
     def missing(c: str) -> F.Column:
         return F.col(c).isNull() | F.isnan(F.col(c))
 
@@ -92,11 +92,13 @@ def _axes_missing(accel_rows: DataFrame) -> F.Column:
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct landed lines the analysis cannot fully use, with one reason each."""
-    accel = tables.accel_rows(spark, root)
-    files = tables.recording_files(spark, root).select("file_id", F.lit(True).alias("known"))
-    current = catalog.latest_per_name(tables.recording_files(spark, root)).select(
-        "file_id", F.lit(True).alias("is_current")
-    )
+    return unusable_lines(tables.accel_rows(spark, root), tables.recording_files(spark, root))
+
+
+def unusable_lines(accel: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The quarantine table of the landed lines ``accel``, given all ``uploads`` so far."""
+    files = uploads.select("file_id", F.lit(True).alias("known"))
+    current = catalog.latest_per_name(uploads).select("file_id", F.lit(True).alias("is_current"))
     reason = (
         F.when(F.col("known").isNull(), F.lit("unknown_upload"))
         .when(F.col("is_current").isNull(), F.lit("superseded"))
@@ -105,7 +107,7 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     )
     # Usable lines, by far the most, drop out before repeats are grouped.
     unusable = (
-        accel.withColumn("missing", _axes_missing(accel))
+        accel.withColumn("missing", axes_missing(accel))
         .join(files.distinct(), "file_id", "left")
         .join(current, "file_id", "left")
         .withColumn("reason", reason)
