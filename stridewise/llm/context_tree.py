@@ -281,7 +281,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` of single tokens with one added
-    to each count, and ``score`` of the context trees.  A missing or empty text
+    to each count, and ``score`` of the context trees, in place of columns of
+    these names.  A missing or empty text
     is an end alone.  Without training rows every byte is equally likely.
 
     The model's tables grow with the text.  Tasks hold ``PART_ENTRIES`` entries
@@ -308,7 +309,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
             documents = stored(documents, "partly-scored")
     end_value = float(np.log10(ends + 1))
     return documents.select(
-        *[c for c in documents.columns if c != "_sums"],
+        *[c for c in documents.columns if c not in ("_sums", "n_tokens", "n_known", "train_tokens", "base_score", "score")],
         "_sums.n_tokens",
         (F.col("_sums.known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

@@ -61,7 +61,8 @@ def nearest(embeddings: DataFrame, is_query, neighbours: int = NEIGHBOURS) -> Da
 
     ``is_query`` is the condition that makes a row a query.  Every other row
     is a candidate.  Unusable vectors (missing, zero, or with a missing or
-    non-finite component) and rows without ``vec_id`` take no part.
+    non-finite component) and rows without ``vec_id`` take no part.  Vectors of
+    different lengths are not compared.
 
     Blocks of queries meet blocks of indexed rows, so a task's memory doesn't
     depend on the table's size.
@@ -70,10 +71,10 @@ def nearest(embeddings: DataFrame, is_query, neighbours: int = NEIGHBOURS) -> Da
     size = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).first()
     # Small tables are cut too, so that all cores take part.
     blocks, query_blocks = max(16, -(-size.rows // INDEX_ROWS)), max(1, -(-size.queries // QUERY_ROWS))
-    key = F.xxhash64("vec_id")
+    key, length = F.xxhash64("vec_id"), F.octet_length("vector").alias("length")
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    indexed = rows.select("vec_id", "vector", F.pmod(key, F.lit(blocks)).cast("int").alias("block"), numbers(query_blocks).alias("queries"))
-    asking = rows.where("asks").select("vec_id", "vector", numbers(blocks).alias("block"), F.pmod(key, F.lit(query_blocks)).cast("int").alias("queries"))
+    indexed = rows.select("vec_id", "vector", F.pmod(key, F.lit(blocks)).cast("int").alias("block"), numbers(query_blocks).alias("queries"), length)
+    asking = rows.where("asks").select("vec_id", "vector", numbers(blocks).alias("block"), F.pmod(key, F.lit(query_blocks)).cast("int").alias("queries"), length)
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
@@ -85,7 +86,7 @@ def nearest(embeddings: DataFrame, is_query, neighbours: int = NEIGHBOURS) -> Da
         query_id, vec_id, score = zip(*found, strict=True) if found else ((),) * 3
         return pa.table({"query_id": pa.array(query_id, pa.int64()), "vec_id": pa.array(vec_id, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    found = indexed.groupBy("block", "queries").cogroup(asking.groupBy("block", "queries")).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = indexed.groupBy("block", "queries", "length").cogroup(asking.groupBy("block", "queries", "length")).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 

@@ -123,7 +123,7 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
 
 
 def test_base_score_and_counts_of_language_model(documents):
-    rows = context_tree.score_texts(documents.withColumn("trains", F.col("doc_id") < 9)).collect()
+    rows = context_tree.score_texts(documents.withColumn("trains", F.col("doc_id") < 9).withColumn("n_tokens", F.lit(-1))).select("*").collect()
     counts: Counter = Counter()
     for row in rows:
         if row.trains:

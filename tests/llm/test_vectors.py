@@ -62,3 +62,9 @@ def test_nearest_neighbours_reach_high_recall(spark):
         assert [r["rank"] for r in own] == list(range(1, 11))
         hits += len({r.vec_id for r in own} & set(np.lexsort((np.arange(400), apart))[:10].tolist()))
     assert hits >= 0.9 * 200
+
+
+def test_vectors_of_different_lengths_are_searched_apart(spark):
+    rows = [(i, [float(i + 1)] * (2 if i % 2 else 3)) for i in range(40)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 4, 2).collect()
+    assert {(r.query_id, r["rank"]): r.vec_id for r in found} == {(0, 1): 2, (0, 2): 4, (1, 1): 3, (1, 2): 5, (2, 1): 0, (2, 2): 4, (3, 1): 1, (3, 2): 5}
