@@ -20,7 +20,7 @@ from stridewise.session import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.withColumn("_toxicity", score_toxicity(F.col("text"), model)).where("_toxicity.score < 0.5").select(*docs.columns)
+    return docs.where(score_toxicity(F.col("text"), model)["score"] < 0.5)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,10 +32,10 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row from each group of near-duplicates: that of the smallest id, or any if none has one."""
     # Ids can be missing or repeated, so each row gets a number that the stored table keeps.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row").alias("doc_id")
-    copies = near_duplicates(rows.select(key, "text")).where("component_id < doc_id").select("doc_id._row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = stored(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    key = F.struct(F.isnull("document.doc_id").alias("missing"), "document.doc_id", "number").alias("doc_id")
+    copies = near_duplicates(rows.select(key, "document.text")).where("component_id < doc_id").select("doc_id.number")
+    return rows.join(copies, "number", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
