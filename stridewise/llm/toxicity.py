@@ -30,6 +30,9 @@ PRIOR_WEIGHT = 500.0
 WORD_COST = 0.05
 # Standard errors taken off a word's log-odds, so that rare words of a few similar documents weigh little.
 CAUTION = 2.0
+# Words count if they are this many times as likely in toxic documents.  In a large sample even small
+# differences are certain, such as those of common words between longer and shorter texts.
+LEAST_LEAN = 2.0
 # Chance passages of one typical word that the fit assumes besides those of the clean documents.
 CHANCE_PASSAGES = 30
 PASSAGE = pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("score", pa.float64())])
@@ -130,10 +133,13 @@ def word_scores(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
     ``PRIOR_WEIGHT`` documents.
     """
     prior = (F.col("t") + F.col("c") + 1) * (PRIOR_WEIGHT / (toxic + clean + 2))
-    held = counts.select("word", (F.col("t") + prior).alias("a"), (F.col("c") + prior).alias("b"))
+    # By plain shares, as the prior draws the odds of small samples together.
+    leaning = (F.col("t") + 0.5) / (toxic + 1) >= LEAST_LEAN * (F.col("c") + 0.5) / (clean + 1)
+    held = counts.where(leaning).select("word", (F.col("t") + prior).alias("a"), (F.col("c") + prior).alias("b"))
     rest = [F.greatest(F.lit(1.0), F.lit(n + PRIOR_WEIGHT) - F.col(k)) for n, k in ((toxic, "a"), (clean, "b"))]
-    odds = F.log(F.col("a") / rest[0]) - F.log(F.col("b") / rest[1]) - CAUTION * F.sqrt(1 / F.col("a") + 1 / F.col("b"))
-    return held.select("word", odds.alias("score")).where(F.col("score") > WORD_COST)
+    odds = F.log(F.col("a") / rest[0]) - F.log(F.col("b") / rest[1])
+    sure = odds - CAUTION * F.sqrt(1 / F.col("a") + 1 / F.col("b"))
+    return held.select("word", sure.alias("score")).where(F.col("score") > WORD_COST)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

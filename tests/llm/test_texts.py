@@ -191,6 +191,12 @@ def test_a_rare_toxic_word_keeps_its_score(spark):
     assert list(found) == ["zork"] and found["zork"] == pytest.approx(0.31, abs=0.01)
 
 
+def test_common_words_that_barely_lean_do_not_count(spark):
+    rows = [("the", 5813, 5749), ("in", 6439, 6160), ("zork", 2832, 0)]
+    found = toxicity.word_scores(spark.createDataFrame(rows, "word string, t long, c long"), 9331, 9709).collect()
+    assert [r.word for r in found] == ["zork"]
+
+
 def test_insignificant_passages_do_not_add_up_in_long_texts():
     # Made-up words: "foul" leans strongly towards toxic texts, "odd" barely.
     model = toxicity.ToxicityModel({"foul": 3.0, "odd": 0.2})
