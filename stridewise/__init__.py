@@ -11,6 +11,6 @@ import sys
 from pyspark import cloudpickle
 
 # Python functions of this package that run in Spark tasks (pandas UDFs and the
-# NumPy kernels they call) are shipped by value, so executors need no copy of
+# NumPy kernels they call) are shipped by value, so most jobs need no copy of
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
