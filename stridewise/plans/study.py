@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridewise.operators import pace, pairing, samples, slices
+from stridewise.operators import discoveries, pace, pairing, samples, slices
 from stridewise.operators.decisions import above_verdict_alpha
 from stridewise.operators.samples import AXES, split_axes, trim_head
 from stridewise.operators.ttest import t_pvalue
@@ -111,6 +111,14 @@ def pair_ttest(spark: SparkSession, root: str) -> DataFrame:
     return GaitData(spark, root).evaluation().tests.select(*TEST_COLUMNS)
 
 
+def adjusted_pvalues(spark: SparkSession, root: str) -> DataFrame:
+    """All tests with p-values adjusted for their number, so that false alarms stay a small share of all alarms."""
+    tests = GaitData(spark, root).evaluation().tests.where("status = 'ok'").select("folder", "cohort", "pair_no", "axis", "p_value")
+    return discoveries.adjust(shared(tests), "axis").select(
+        "folder", "cohort", "pair_no", "axis", "p_value", "adjusted_p", (F.col("adjusted_p") <= SIGNIFICANCE).alias("significant")
+    )
+
+
 def slices_full_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Pair t-tests over slices covering each whole filtered series."""
     return GaitData(spark, root).evaluation(coverage="full").tests.select(*TEST_COLUMNS)
