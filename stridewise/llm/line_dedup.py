@@ -75,7 +75,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stored(documents.where("doc_id is not null").select("doc_id", F.explode(_line_digests(F.col("text"))).alias("line")), "lines")
     twice = spark.sparkContext.broadcast(seen_twice(lines.select("line"), FILTER_LOG_BITS))
 
-    suspects = lines.where(_suspected(F.col("line"), twice))
+    suspects = stored(lines.where(_suspected(F.col("line"), twice)), "suspected-lines")
+    # Every executor keeps a copy on its disk for as long as it may be needed.
+    twice.destroy()
     repeated = suspects.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= LEAST_DOCUMENTS)
     dropped = suspects.join(repeated, "line").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]

@@ -230,6 +230,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = 1 << max(8, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     rarity = spark.sparkContext.broadcast(find_repeated(documents.where("doc_id is not null").select("text"), min(buckets, 1 << 16)))
     sets = stored(documents.select("doc_id", _ngram_sets(F.col("text"), rarity).alias("set")).select("doc_id", "set.*"), "ngram-sets")
+    # Every executor keeps a copy on its disk for as long as it may be needed.
+    rarity.destroy()
 
     usable = sets.where("doc_id is not null and node is not null")
     grams = usable.select("node", F.explode("prefix").alias("gram"))
