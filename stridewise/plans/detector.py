@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.operators import decisions
-from stridewise.plans.gait import GaitData, decide, detection_table
+from stridewise.plans.gait import GaitData, decide, detection_table, shared
 from stridewise.session import stored
 
 SCOPE = ["folder"]
@@ -56,6 +56,35 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
     return _user_decision(user_data(spark, root)).lines.select("folder", "line_no", "code", "text")
 
 
+def pair_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """A report for each pair of a person's recordings, which shows the pairs that decide the verdict."""
+    ev = user_data(spark, root).evaluation()
+    return pair_reports(shared(ev.tests.where("cohort = 'all' and status != 'unpaired'")), ev.sliced)
+
+
+def pair_reports(tests: DataFrame, sliced: DataFrame) -> DataFrame:
+    """The report lines of every pair in ``tests``, judged as if the person had no other recordings.
+
+    ``drives_verdict`` marks pairs that make the person's own verdict
+    ``Asymmetry``: on some axis they have no p-value, or no pair passes.
+    ``tests`` is read several times.
+    """
+    pair = ["folder", "pair_no"]
+    pairs = tests.select(*pair, "left_recording", "right_recording").distinct()
+    feet = pairs.select(*pair, F.explode(F.array("left_recording", "right_recording")).alias("recording"))
+    max_p = decisions.max_pvalue(tests, pairs.select(*pair), pair)
+    dominant = decisions.dominant_side(sliced.where("variance is not null").join(feet, ["folder", "recording"]), pairs.select(*pair), pair)
+    findings = decisions.wide_findings(decisions.axis_findings(max_p, dominant, pair), pair)
+
+    undefined = F.col("p_value").isNull()
+    passed = tests.groupBy("folder", "axis").agg(F.bool_or(undefined | decisions.above_verdict_alpha("p_value")).alias("any_passed"))
+    drives = tests.join(passed, ["folder", "axis"]).groupBy(*pair).agg(F.bool_or(undefined | ~F.col("any_passed")).alias("drives_verdict"))
+    wide = pairs.join(decisions.symmetry_verdict(max_p, pair), pair).join(findings, pair).join(drives, pair)
+    lines = decisions.report_lines(wide, [*pairs.columns, "verdict", "drives_verdict", "finding_x", "finding_y", "finding_z"])
+    finding = F.coalesce(*[F.when(F.col("code") == f"axis_{axis}", F.col(f"finding_{axis}")) for axis in "xyz"])
+    return lines.select(*pairs.columns, "line_no", "code", "text", "verdict", finding.alias("finding"), "drives_verdict")
+
+
 def detection(data: GaitData) -> DataFrame:
     """Verdict, largest p-values, findings and report length per user folder of ``data``."""
     return detection_table(_user_decision(data), SCOPE)

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridewise.operators import discoveries, pace, pairing, samples, slices
-from stridewise.operators.decisions import above_verdict_alpha
+from stridewise.operators import discoveries, normality, pace, pairing, ranking, samples, slices
+from stridewise.operators.decisions import above_verdict_alpha, scope_axes
 from stridewise.operators.samples import AXES, split_axes, trim_head
 from stridewise.operators.ttest import t_pvalue
 from stridewise.plans.gait import GaitData, shared
@@ -162,18 +162,25 @@ def cohort_contrast(spark: SparkSession, root: str) -> DataFrame:
     return contrast(ev.tests, ev.summary)
 
 
-def contrast(tests: DataFrame, summary: DataFrame) -> DataFrame:
-    """A t-test of the normal pairs' imbalances against those of the injury pairs, per folder and axis.
+def imbalances(tests: DataFrame, summary: DataFrame) -> DataFrame:
+    """Tested pairs with their ``imbalance`` on each axis.
 
-    A pair's imbalance is the difference of its feet's mean slice variances
-    relative to their sum, so it depends neither on which foot moves more nor
-    on how strongly the person walks.  A negative ``t_stat`` means that injury
-    pairs are less even.
+    That is the difference of the feet's mean slice variances relative to
+    their sum, so it depends neither on which foot moves more nor on how
+    strongly the person walks.
     """
-    pairs = tests.where((F.col("status") == "ok") & F.col("cohort").isin("normal", "injury"))
+    pairs = tests.where("status = 'ok'")
     for side in ("left", "right"):
         pairs = pairs.join(summary.select("folder", F.col("recording").alias(f"{side}_recording"), "axis", F.col("mean").alias(side)), ["folder", f"{side}_recording", "axis"])
-    uneven = pairs.withColumn("imbalance", F.abs(F.col("left") - F.col("right")) / (F.col("left") + F.col("right")))
+    return pairs.withColumn("imbalance", F.abs(F.col("left") - F.col("right")) / (F.col("left") + F.col("right")))
+
+
+def contrast(tests: DataFrame, summary: DataFrame) -> DataFrame:
+    """A t-test of the normal pairs' imbalances against those of the injury pairs, per folder and axis.
+
+    A negative ``t_stat`` means that injury pairs are less even.
+    """
+    uneven = imbalances(tests.where(F.col("cohort").isin("normal", "injury")), summary)
     own = {cohort: F.when(F.col("cohort") == cohort, F.col("imbalance")) for cohort in ("normal", "injury")}
     groups = uneven.groupBy("folder", "axis").agg(
         *[F.count(value).alias(f"n_{cohort}") for cohort, value in own.items()],
@@ -188,6 +195,35 @@ def contrast(tests: DataFrame, summary: DataFrame) -> DataFrame:
     return tested.select("folder", "axis", "n_normal", "n_injury", "mean_normal", "mean_injury", "t_stat", "df", p_value.alias("p_value"))
 
 
+def compare_with_study(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each person's imbalance is among the study's normal and injured walkers."""
+    data = GaitData(spark, root, kinds=("study", "user"))
+    ev = data.evaluation()
+    return ranked_in_study(shared(imbalances(ev.tests, ev.summary).select("folder", "axis", "cohort", "imbalance")), data.folders("user"))
+
+
+def ranked_in_study(pairs: DataFrame, people: DataFrame) -> DataFrame:
+    """Each person's mean ``imbalance`` per axis, and the share of normal and of injury pairs that are more even.
+
+    ``pairs`` holds those of people, of cohort ``all``, and those of studies.
+    It is read several times.  A person without tested pairs has no imbalance.
+    """
+    own = pairs.where("cohort = 'all'").groupBy("folder", "axis").agg(F.count("*").alias("n_pairs"), F.avg("imbalance").alias("imbalance"))
+    cohorts = F.explode(F.array(F.lit("normal"), F.lit("injury"))).alias("cohort")
+    asked = own.select("folder", "axis", cohorts, F.col("imbalance").alias("value"))
+    known = pairs.where(F.col("cohort").isin("normal", "injury")).select("axis", "cohort", F.col("imbalance").alias("value"))
+    shares = ranking.shares_below(known, asked, ["axis", "cohort"], pairing.RANKED_IN_ONE_TASK)
+    above = shares.groupBy("folder", "axis").agg(*[F.max(F.when(F.col("cohort") == c, F.col("share"))).alias(f"above_{c}") for c in ("normal", "injury")])
+    rows = scope_axes(people).join(own, ["folder", "axis"], "left").join(above, ["folder", "axis"], "left")
+    return rows.select("folder", "axis", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), "imbalance", "above_normal", "above_injury")
+
+
+def variance_normality(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each series' slice variances are normally distributed, as the t-test assumes."""
+    tested = GaitData(spark, root).evaluation().tested.where("side is not null")
+    return normality.normality(tested, ["folder", "recording", "axis"], "variance")
+
+
 def with_row_counts(table: DataFrame) -> DataFrame:
     counts = table.groupBy("folder").agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
     return table.join(counts, "folder")
