@@ -7,8 +7,10 @@ can't match anything and is left out before anything is shuffled.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +66,20 @@ class Rarity:
 
     N-grams are dealt to buckets by their high bits.  Each bucket has an equal
     part of a Bloom filter and of a table of levels, so the size is fixed.
+    ``parts`` holds both compressed for each bucket with n-grams; only tasks
+    unpack them.
     """
 
-    repeated: np.ndarray
-    levels: np.ndarray
+    buckets: int
+    parts: list[tuple[int, bytes, bytes]]
+
+    @cached_property
+    def unpacked(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of the filter and levels, a row for each bucket."""
+        repeated, levels = (np.zeros((self.buckets, size // self.buckets), np.uint8) for size in (FILTER_BYTES, LEVEL_BYTES))
+        for bucket, *part in self.parts:
+            repeated[bucket], levels[bucket] = (np.frombuffer(zlib.decompress(x), np.uint8) for x in part)
+        return repeated, levels
 
     @staticmethod
     def bits(low: np.ndarray, size: int) -> list[np.ndarray]:
@@ -76,11 +88,12 @@ class Rarity:
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """0 for n-grams of one document, 1 for rare ones, more for frequent ones."""
-        bucket, low = split(grams, len(self.repeated))
+        repeated, levels = self.unpacked
+        bucket, low = split(grams, self.buckets)
         found = np.ones(len(grams), np.uint8)
-        for place in self.bits(low, self.repeated.shape[1] * 8):
-            found &= self.repeated[bucket, place >> 3] >> (place & 7).astype(np.uint8)
-        return found * (1 + self.levels[bucket, low % np.uint32(self.levels.shape[1])])
+        for place in self.bits(low, repeated.shape[1] * 8):
+            found &= repeated[bucket, place >> 3] >> (place & 7).astype(np.uint8)
+        return found * (1 + levels[bucket, low % np.uint32(levels.shape[1])])
 
 
 def split(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,13 +140,10 @@ def find_repeated(texts: DataFrame, buckets: int) -> Rarity:
             repeated[places] = True
         often = counts >= FREQUENT
         np.maximum.at(levels, low[often] % np.uint32(len(levels)), np.log2(counts[often]).astype(np.uint8))
-        yield pa.RecordBatch.from_pylist([{"bucket": key[0].as_py(), "repeated": np.packbits(repeated, bitorder="little").tobytes(), "levels": levels.tobytes()}])
+        yield pa.RecordBatch.from_pylist([{"bucket": key[0].as_py(), "repeated": zlib.compress(np.packbits(repeated, bitorder="little"), 1), "levels": zlib.compress(levels, 1)}])
 
     found = texts.mapInArrow(sorted_parts, "bucket long, steps binary").groupBy("bucket").applyInArrow(count, "bucket long, repeated binary, levels binary")
-    rarity = Rarity(np.zeros((buckets, FILTER_BYTES // buckets), np.uint8), np.zeros((buckets, LEVEL_BYTES // buckets), np.uint8))
-    for row in found.collect():
-        rarity.repeated[row.bucket], rarity.levels[row.bucket] = np.frombuffer(row.repeated, np.uint8), np.frombuffer(row.levels, np.uint8)
-    return rarity
+    return Rarity(buckets, [(row.bucket, row.repeated, row.levels) for row in found.collect()])
 
 
 def _ngram_sets(text: Column, rarity) -> Column:
