@@ -68,3 +68,20 @@ def test_vectors_of_different_lengths_are_searched_apart(spark):
     rows = [(i, [float(i + 1)] * (2 if i % 2 else 3)) for i in range(40)]
     found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 4, 2).collect()
     assert {(r.query_id, r["rank"]): r.vec_id for r in found} == {(0, 1): 2, (0, 2): 4, (1, 1): 3, (1, 2): 5, (2, 1): 0, (2, 2): 4, (3, 1): 1, (3, 2): 5}
+
+
+def test_links_between_cells_copy_few_vectors(spark, monkeypatch):
+    placed, stored = [], range_join.stored
+    monkeypatch.setattr(range_join, "stored", lambda df, name: placed.append((name, stored(df, name))) or placed[-1][1])
+    monkeypatch.setattr(range_join, "CELL_ROWS", 100)
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((1000, 64))
+    vectors[500:550] = vectors[:50] + 0.2 * draw.standard_normal((50, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum(axis=1) - 1
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert links.sum() >= 90
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(links.tolist()))
+    # Random directions are far apart, so hardly any vector belongs near another cell.
+    assert dict(placed)["near-vectors"].count() <= 1100
