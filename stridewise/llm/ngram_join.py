@@ -24,8 +24,10 @@ from stridewise.llm.tables import read_table
 from stridewise.session import stored
 
 WORDS = 5
-# Bytes of all filters for repeated n-grams together, and of the levels of frequent ones.
-FILTER_BYTES, LEVEL_BYTES = 1 << 25, 1 << 22
+# Bytes of a filter for each repeated n-gram, and of levels for each frequent one.
+FILTER_BYTES, LEVEL_BYTES = 1, 8
+# All filters together take no more than this; fuller ones let more n-grams of one document pass.
+MOST_FILTER_BYTES = 1 << 29
 FREQUENT = 8
 # N-grams that a task sorts at once, and bytes of n-gram sets that one comparison holds.
 SORTED_AT_ONCE, COMPARED_BYTES = 2_000_000, 16 << 20
@@ -64,36 +66,40 @@ def distinct(values: np.ndarray) -> np.ndarray:
 class Rarity:
     """Which n-grams may occur in several documents, and how frequent the frequent ones are.
 
-    N-grams are dealt to buckets by their high bits.  Each bucket has an equal
-    part of a Bloom filter and of a table of levels, so the size is fixed.
-    ``parts`` holds both compressed for each bucket with n-grams; only tasks
-    unpack them.
+    N-grams are dealt to buckets by their high bits.  Each bucket has a Bloom
+    filter and a table of levels, whose sizes follow the number of n-grams that
+    they hold.  ``parts`` holds both compressed for each bucket with n-grams;
+    only tasks unpack them.
     """
 
     buckets: int
     parts: list[tuple[int, bytes, bytes]]
 
     @cached_property
-    def unpacked(self) -> tuple[np.ndarray, np.ndarray]:
-        """Bits of the filter and levels, a row for each bucket."""
-        repeated, levels = (np.zeros((self.buckets, size // self.buckets), np.uint8) for size in (FILTER_BYTES, LEVEL_BYTES))
-        for bucket, *part in self.parts:
-            repeated[bucket], levels[bucket] = (np.frombuffer(zlib.decompress(x), np.uint8) for x in part)
-        return repeated, levels
+    def unpacked(self) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
+        """The filters and the levels of all buckets in a row, each with the buckets' starts and sizes."""
+        found = []
+        for k in (1, 2):
+            data: list[bytes] = [b"\0"] * self.buckets
+            for part in self.parts:
+                data[part[0]] = zlib.decompress(part[k])
+            sizes = np.array([len(x) for x in data])
+            found.append((np.frombuffer(b"".join(data), np.uint8), np.cumsum(sizes) - sizes, sizes))
+        return tuple(found)
 
     @staticmethod
-    def bits(low: np.ndarray, size: int) -> list[np.ndarray]:
+    def bits(low: np.ndarray, size: int | np.ndarray) -> Iterator[np.ndarray]:
         """Places among ``size`` bits for each 32-bit value."""
-        return [(low * factor >> np.uint32(4)) % np.uint32(size) for factor in SCATTER]
+        return ((low * factor >> np.uint32(4)) % np.asarray(size, np.uint32) for factor in SCATTER)
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """0 for n-grams of one document, 1 for rare ones, more for frequent ones."""
-        repeated, levels = self.unpacked
+        (repeated, starts, sizes), (levels, level_starts, level_sizes) = self.unpacked
         bucket, low = split(grams, self.buckets)
         found = np.ones(len(grams), np.uint8)
-        for place in self.bits(low, repeated.shape[1] * 8):
-            found &= repeated[bucket, place >> 3] >> (place & 7).astype(np.uint8)
-        return found * (1 + levels[bucket, low % np.uint32(levels.shape[1])])
+        for place in self.bits(low, sizes[bucket] * 8):
+            found &= repeated[starts[bucket] + (place >> 3)] >> (place & 7).astype(np.uint8)
+        return found * (1 + levels[level_starts[bucket] + low % level_sizes[bucket]])
 
 
 def split(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,10 +141,11 @@ def find_repeated(texts: DataFrame, buckets: int) -> Rarity:
         low = np.sort(np.concatenate(low))
         starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
         counts, low = np.diff(np.append(starts, len(low))), low[starts]
-        repeated, levels = np.zeros(FILTER_BYTES // buckets * 8, bool), np.zeros(LEVEL_BYTES // buckets, np.uint8)
+        often = counts >= FREQUENT
+        filter_bytes = min(1 + FILTER_BYTES * int((counts > 1).sum()), MOST_FILTER_BYTES // buckets)
+        repeated, levels = np.zeros(filter_bytes * 8, bool), np.zeros(1 + LEVEL_BYTES * int(often.sum()), np.uint8)
         for places in Rarity.bits(low[counts > 1], len(repeated)):
             repeated[places] = True
-        often = counts >= FREQUENT
         np.maximum.at(levels, low[often] % np.uint32(len(levels)), np.log2(counts[often]).astype(np.uint8))
         yield pa.RecordBatch.from_pylist([{"bucket": key[0].as_py(), "repeated": zlib.compress(np.packbits(repeated, bitorder="little"), 1), "levels": zlib.compress(levels, 1)}])
 

@@ -205,3 +205,14 @@ def test_insignificant_passages_do_not_add_up_in_long_texts():
     assert model.judge(plain * 200)[0] < 0.5 < model.judge(foul)[0]
     assert model.judge(plain * 200)[1] == []
     assert [passage[:2] for passage in model.judge(foul)[1]] == [(2, 2)]
+
+
+def test_filter_of_repeated_ngrams_grows_with_them(spark):
+    draw = np.random.default_rng(4)
+    # Made-up texts: all words of the first half occur in two documents, those of the second in one.
+    texts = [" ".join(map(str, draw.integers(0, 1 << 60, 3000))) for _ in range(40)]
+    found = ngram_join.find_repeated(spark.createDataFrame([(t,) for t in texts[:20] * 2 + texts[20:]], "text string").repartition(4), 256)
+    single = np.concatenate([found.level(ngram_join.ngram_hashes(t)) for t in texts[20:]])
+    assert all((found.level(ngram_join.ngram_hashes(t)) > 0).all() for t in texts[:20])
+    assert (single > 0).mean() < 0.05
+    assert 50_000 < len(found.unpacked[0][0]) < 70_000
