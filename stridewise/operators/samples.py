@@ -10,6 +10,8 @@ files with the same key), so no group grows with the data set.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from stridewise.sources.landing import as_double
 HEAD_TRIM = 80  # samples dropped at the start of a recording (8 s at 10 Hz)
 TAIL_TRIM = 80  # values dropped at the end of each axis series
 AXES = ("X", "Y", "Z")
+LINES_PER_TASK = 250_000  # lines that one task numbers, trims and filters, about
 SAMPLE_COLUMNS = ["folder", "recording", "side", "sample_no", "line_no", "time", "x", "y", "z"]
 
 
@@ -40,11 +43,20 @@ def current_lines(accel_rows: DataFrame, current: DataFrame, keys: tuple[str, ..
     )
     tags = current.select("file_id", "folder", "recording", "side", *keys)
     rec = ["folder", "recording", *keys]
-    return (
-        lines.join(tags, "file_id")
-        .repartition(*rec)
-        .dropDuplicates([*rec, "file_id", "line_no"])
-    )
+    return by_recording(lines.join(tags, "file_id"), rec).dropDuplicates([*rec, "file_id", "line_no"])
+
+
+def by_recording(lines: DataFrame, rec: Sequence[str]) -> DataFrame:
+    """``lines`` shuffled so that each recording is in one task, which gets about ``LINES_PER_TASK`` at most.
+
+    Left to itself, Spark merges partitions by their compressed size, and these
+    lines take many times as much memory once they are sorted.  The lines are
+    counted for this, which reads only their ``file_id``.
+    """
+    tasks = lines.count() // LINES_PER_TASK
+    if tasks <= lines.sparkSession.sparkContext.defaultParallelism:
+        return lines.repartition(*rec)
+    return lines.repartition(tasks, *rec)
 
 
 def number_samples(lines: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
