@@ -64,6 +64,13 @@ class GaitData:
             data.__dict__["datasets"] = datasets
         return data
 
+    @classmethod
+    def from_summaries(cls, summaries: DataFrame, datasets: DataFrame, **options) -> GaitData:
+        """The graph over stored rows of ``summaries``, for results that need no samples."""
+        data = cls(summaries.sparkSession, "", **options)
+        data.__dict__.update(summaries=summaries, datasets=datasets)
+        return data
+
     @classmethod
     def from_csv(cls, spark: SparkSession, path: str, kind: str, **options) -> GaitData:
         """The graph over recording files in ``path/<folder>/``, all folders being of ``kind``.
