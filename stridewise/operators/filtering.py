@@ -1,14 +1,14 @@
 """The low-pass step: every trimmed axis series through the zero-phase filter.
 
-The filter is recursive, so no window frame expresses it; it runs as a
-grouped Arrow UDF (``applyInArrow``), NumPy on Arrow buffers.  A group is a *chunk* of one series, never a whole one:
+The filter is recursive, so no window frame expresses it; it runs as an Arrow
+UDF, NumPy on Arrow buffers.  Each of its rows is a *chunk* of one series, never a whole one:
 positions are cut into chunks of ``chunk_size`` values and each chunk also
 receives the neighbouring values the filter needs to forget its start
 (:func:`~stridewise.functions.butterworth.context_length`, a few hundred).
 Only the chunk's own positions are emitted, so results equal filtering the
-whole series at once to rounding, while no group exceeds
-``chunk_size + 2 * context`` rows however long a recording is.  Typical
-recordings fit in one chunk and are sent exactly once.
+whole series at once to rounding, while no row holds more than
+``chunk_size + 2 * context`` values however long a recording is.  Typical
+recordings fit in one chunk and are sent exactly once, many in one batch.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from stridewise.functions.butterworth import filtfilt_chunk, impulse_response
 
@@ -67,48 +66,32 @@ def lowpass_all(
         *keys, "axis", "pos", "value", "n_values", F.explode(chunks).alias("chunk")
     )
 
-    key_fields = [series.schema[k] for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, f.nullable) for f in key_fields]
-        + [
-            T.StructField("axis", T.StringType()),
-            T.StructField("cutoff", T.DoubleType()),
-            T.StructField("pos", T.IntegerType()),
-            T.StructField("value", T.DoubleType()),
-            T.StructField("n_values", T.IntegerType()),
-        ]
-    )
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(table: pa.Table) -> pa.Table:
-        positions = table.column("pos").to_numpy()
-        order = np.argsort(positions, kind="stable")
-        positions = positions[order]
-        values = table.column("value").to_numpy(zero_copy_only=False)[order].astype(np.float64)
-        chunk = table.column("chunk")[0].as_py()
-        total = table.column("n_values")[0].as_py()
-        lo, hi = int(positions[0]), int(positions[-1]) + 1
-        if hi - lo != len(positions):
-            raise ValueError("series positions must be contiguous")
-        own = (positions >= chunk * size) & (positions < (chunk + 1) * size)
-        own_pos = pa.array(positions[own].astype(np.int32))
-        n_out = len(own_pos)
-        axis = table.column("axis")[0]
-        head = [pa.repeat(table.column(k)[0], n_out) for k in keys]
-        parts = []
-        for cutoff in grid[axis.as_py()]:
-            filtered = filtfilt_chunk(values, responses[cutoff], lo == 0, hi == total)
-            columns = head + [
-                pa.repeat(axis, n_out),
-                pa.repeat(pa.scalar(cutoff, pa.float64()), n_out),
-                own_pos,
-                pa.array(filtered[own]),
-                pa.repeat(pa.scalar(total, pa.int32()), n_out),
-            ]
-            parts.append(pa.Table.from_arrays(columns, schema=arrow_schema))
-        return pa.concat_tables(parts)
-
-    return routed.groupBy(*keys, "axis", "chunk").applyInArrow(run, schema)
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "value")))
+    gathered = routed.groupBy(*keys, "axis", "chunk").agg(F.max("n_values").alias("n_values"), ordered.alias("part"))
+
+    @F.arrow_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+    def run(axis: pa.Array, chunk: pa.Array, total: pa.Array, first: pa.Array, last: pa.Array, parts: pa.Array) -> pa.Array:
+        """Each chunk's own values, filtered at every cutoff of its axis."""
+        values = parts.values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        bounds = parts.offsets.to_numpy()
+        found, per_chunk = [np.empty(0)], [0]
+        for i, (name, c, n, lo, end) in enumerate(zip(*(column.to_pylist() for column in (axis, chunk, total, first, last)), strict=True)):
+            part, hi = values[bounds[i] : bounds[i + 1]], end + 1
+            if hi - lo != len(part):
+                raise ValueError("series positions must be contiguous")
+            for cutoff in grid[name]:
+                found.append(filtfilt_chunk(part, responses[cutoff], lo == 0, hi == n)[c * size - lo : (c + 1) * size - lo])
+            per_chunk.append(len(found) - 1)
+        ends = pa.array(np.cumsum([len(part) for part in found]), pa.int32())
+        return pa.ListArray.from_arrays(pa.array(per_chunk, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found))))
+
+    positions = F.col("part.pos")
+    results = run("axis", "chunk", "n_values", positions[0], F.element_at(positions, -1), F.col("part.value"))
+    tried = F.create_map(*[x for axis, cs in grid.items() for x in (F.lit(axis), F.array(*map(F.lit, cs)))])[F.col("axis")]
+    filtered = gathered.select(*keys, "axis", "chunk", "n_values", tried.alias("cutoffs"), results.alias("results"))
+    per_cutoff = filtered.select(*keys, "axis", "chunk", "n_values", F.inline(F.arrays_zip("cutoffs", "results")).alias("cutoff", "values"))
+    rows = per_cutoff.select(*keys, "axis", "cutoff", "chunk", "n_values", F.posexplode("values").alias("place", "value"))
+    return rows.select(*keys, "axis", "cutoff", (F.col("chunk") * size + F.col("place")).cast("int").alias("pos"), "value", "n_values")
 
 
 def lowpass(
