@@ -60,13 +60,20 @@ def leading_slices(slices: DataFrame, frame: DataFrame, scope: Sequence[str]) ->
     ``last_slice`` is the largest kept slice id with a defined variance.  The
     recordings of a scope are dealt to ``FRAME_COPIES`` parts, each of which
     joins its own copy of the frame length, so a large scope isn't one task.
+    The slices are dealt out before the join: left to itself, Spark may
+    broadcast the frame lengths and read all slices in one task, or leave
+    every task with some slices of every series.  Scopes with a floating-point
+    column are left to the join, which would shuffle them a second time.
     """
     part = F.pmod(F.xxhash64("recording"), F.lit(FRAME_COPIES)).cast("int")
     copies = F.explode(F.sequence(F.lit(0), F.lit(FRAME_COPIES - 1))).alias("_part")
     limit = F.floor(F.col("n_frame") / FRAME_PER_SLICE).cast("int")
+    keys = [*scope, "axis", "_part"]
+    dealt = slices.withColumn("_part", part)
+    if not {"float", "double"} & {kind for _, kind in dealt.select(*keys).dtypes}:
+        dealt = dealt.repartition(*keys)
     return (
-        slices.withColumn("_part", part)
-        .join(frame.select("*", copies), [*scope, "axis", "_part"])
+        dealt.join(frame.select("*", copies), keys)
         .drop("_part")
         .where(F.col("slice_id") <= limit)
         .withColumn("last_slice", F.least(last_usable_slice(F.col("n_values")), limit))
